@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,13 +43,14 @@ def shared_root(spark: SparkSession) -> str:
     Jobs that persist tables, models or streaming checkpoints write below it, so
     every executor and a restarted driver see the same files.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster "
-            "(for example an object-store or HDFS path) before running jobs that persist output")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster "
+                "(for example an object-store or HDFS path) before running jobs that persist output")
+        # A single-machine session (tests, notebooks) gets its own scratch folder.
+        root = tempfile.mkdtemp(prefix="dockstat-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
