@@ -52,3 +52,16 @@ def calendar_columns(day: Column, holiday_flag: Column, base_year: int) -> dict[
 
 def days_since_epoch(day: Column) -> Column:
     return F.datediff(day, F.lit("1970-01-01").cast("date"))
+
+
+EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def ntz_to_instant(ts: Column) -> Column:
+    """Wall-clock ``TIMESTAMP_NTZ`` read as UTC, as a ``TIMESTAMP`` (watermarks need this type)."""
+    return F.timestamp_seconds(F.timestamp_diff("SECOND", F.lit(EPOCH_NTZ).cast("timestamp_ntz"), ts))
+
+
+def instant_to_ntz(ts: Column) -> Column:
+    """Inverse of :func:`ntz_to_instant`: the UTC wall clock of a ``TIMESTAMP``."""
+    return F.timestamp_add("SECOND", F.unix_seconds(ts), F.lit(EPOCH_NTZ).cast("timestamp_ntz"))

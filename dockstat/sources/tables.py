@@ -12,3 +12,26 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name``; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def read_table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None):
+    """Table ``name`` as a file stream; new files landing in its folder become new micro-batches.
+
+    A table stored as a single file is streamed from the base folder through a file
+    name filter, since file streams watch folders.
+    """
+    schema = read_table(spark, base_dir, name).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = table_path(base_dir, name)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))
