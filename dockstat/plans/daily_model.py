@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from dockstat.functions.calendar import days_since_epoch
 from dockstat.operators.dedup import latest_per_key
 from dockstat.operators.encode import (FeatureSpec, features_as_array, fit_encoding, model_rows,
                                        slot_layout, category_sizes, with_label, within_domain)
-from dockstat.operators.regression import (coefficient_table, fit, fit_quality, residuals)
+from dockstat.operators.partitioning import working_set
+from dockstat.operators.regression import coefficient_table, fit, fit_quality, residuals
 from dockstat.session import job_folder
 from dockstat.sources.sinks import load_model, save_model, write_headerless_csv
 from dockstat.sources.tables import read_table
@@ -60,7 +60,7 @@ def fold_column(k: int) -> F.Column:
 
 
 def _persisted(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return working_set(df)
 
 
 def fit_final(rows: DataFrame, reg_param: float = FINAL_REG_PARAM,
@@ -70,8 +70,8 @@ def fit_final(rows: DataFrame, reg_param: float = FINAL_REG_PARAM,
 
 def final_residuals(spark: SparkSession, base_dir: str) -> DataFrame:
     """(instant, station_id, dteday, cnt, prediction, residual) of the final model on its own rows."""
-    rows = daily_model_rows(spark, base_dir)
-    model = fit_final(_persisted(rows))
+    rows = _persisted(daily_model_rows(spark, base_dir))
+    model = fit_final(rows)
     return residuals(model.transform(rows), DAY_KEYS)
 
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from dockstat.functions.columns import strict_ln
 from dockstat.operators.encode import FeatureSpec, model_rows, with_label
 from dockstat.operators.grouped_ols import grouped_ols
+from dockstat.operators.partitioning import working_set
 from dockstat.operators.regression import coefficient_rows, fit, fit_quality
 from dockstat.plans.daily_model import CODE_OFFSETS, PAIR_TERMS, current_days
 from dockstat.plans.stations import hourly_rows
@@ -34,7 +34,7 @@ def log_demand_label(spark: SparkSession, base_dir: str) -> DataFrame:
 def fit_log_linear(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least squares of ln(cnt) on hourly calendar and weather slots; weights with log-scale r2 and mse."""
     rows = model_rows(hourly_rows(spark, base_dir), LOG_HOURLY_SPEC)
-    rows = with_label(rows, LOG_HOURLY_SPEC, strict_ln(F.col("cnt"), "cnt")).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = working_set(with_label(rows, LOG_HOURLY_SPEC, strict_ln(F.col("cnt"), "cnt")))
     model = fit(rows, LOG_HOURLY_SPEC, 0.0, 0.0)
     q = fit_quality(model.transform(rows), model.p).first()
     rows.unpersist()
@@ -45,8 +45,7 @@ def fit_log_linear(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_demand_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """In-sample fit quality of least squares of hourly counts on calendar, hour and weather slots."""
-    rows = with_label(model_rows(hourly_rows(spark, base_dir), HOURLY_SPEC), HOURLY_SPEC) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    rows = working_set(with_label(model_rows(hourly_rows(spark, base_dir), HOURLY_SPEC), HOURLY_SPEC))
     model = fit(rows, HOURLY_SPEC, 0.0, 0.0)
     return fit_quality(model.transform(rows), model.p).select("n", "p", "mse", "rmse", "r2", "r2_adj")
 

@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from dockstat.functions.calendar import weekday, workingday
 from dockstat.operators.encode import FeatureSpec, with_label
+from dockstat.operators.partitioning import working_set
 from dockstat.operators.regression import fit, fit_quality
 from dockstat.plans.daily_model import CODE_OFFSETS, PAIR_TERMS
 from dockstat.sources.tables import read_table
@@ -69,22 +69,31 @@ def demand_day_view(lineitem: DataFrame) -> DataFrame:
                    F.pmod(F.col("supp"), F.lit(10)), F.pmod(F.col("ordk"), F.lit(1000)))
 
 
+ROW_INPUTS = ("l_shipdate", "l_quantity", "l_discount", "l_tax", "l_suppkey", "l_orderkey")
+
+
 def demand_row_view(lineitem: DataFrame) -> DataFrame:
-    """One planted demand row per order line (no grouping), so the view grows with the table."""
-    lines = lineitem.withColumn("dteday", F.to_date("l_shipdate"))
+    """One planted demand row per order line (no grouping), so the view grows with the table.
+
+    Lines missing any input are left out; the null test reaches the Parquet scan.
+    """
+    complete = lineitem.dropna(subset=list(ROW_INPUTS))
+    lines = complete.withColumn("dteday", F.to_date("l_shipdate"))
     return _finish(lines, (20 * F.col("l_quantity")).cast("bigint"),
                    (100 * F.round(100 * F.col("l_discount"))).cast("bigint"),
                    (125 * F.round(100 * F.col("l_tax"))).cast("bigint"),
                    F.pmod(F.col("l_suppkey"), F.lit(10)), F.pmod(F.col("l_orderkey"), F.lit(1000)))
 
 
-def _rows(view: DataFrame, spec: FeatureSpec) -> DataFrame:
-    return with_label(view.dropna(subset=[*spec.used_columns, "cnt"]), spec).persist(StorageLevel.MEMORY_AND_DISK)
+def _rows(view: DataFrame, spec: FeatureSpec, spread_rows: bool) -> DataFrame:
+    """Model rows of a view, pruned to the spec's columns and the label, persisted for the fit's passes."""
+    rows = with_label(view.dropna(subset=[*spec.used_columns, "cnt"]), spec).select(*spec.used_columns, "label")
+    return working_set(rows, spread_rows)
 
 
 def planted_demand_day_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """n, p, r2 and adjusted r2 of least squares on the daily planted view."""
-    rows = _rows(demand_day_view(read_table(spark, base_dir, "lineitem")), DAY_SPEC)
+    rows = _rows(demand_day_view(read_table(spark, base_dir, "lineitem")), DAY_SPEC, spread_rows=True)
     model = fit(rows, DAY_SPEC, 0.0, 0.0)
     out = fit_quality(model.transform(rows), model.p).select("n", "p", "r2", "r2_adj")
     return out
@@ -92,7 +101,7 @@ def planted_demand_day_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def planted_demand_row_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recovered weather weights (temp, hum, windspeed and the three products) and r2 on the per-row view."""
-    rows = _rows(demand_row_view(read_table(spark, base_dir, "lineitem")), ROW_SPEC)
+    rows = _rows(demand_row_view(read_table(spark, base_dir, "lineitem")), ROW_SPEC, spread_rows=False)
     model = fit(rows, ROW_SPEC, 0.0, 0.0)
     r2 = fit_quality(model.transform(rows), model.p).first()["r2"]
     rows.unpersist()

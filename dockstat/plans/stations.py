@@ -27,8 +27,14 @@ def hourly_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return distinct_on(read_table(spark, base_dir, "station_hours"), ["instant"])
 
 
-def current_readings(weather_obs: DataFrame) -> DataFrame:
-    """Per (station_id, observed_at) the reading with the greatest received_at, ties to the greatest obs_id."""
+def current_readings(weather_obs: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Per (station_id, observed_at) the reading with the greatest received_at, ties to the greatest obs_id.
+
+    ``columns`` prunes the readings before the shuffle on the key.
+    """
+    if columns is not None:
+        weather_obs = weather_obs.select(*dict.fromkeys(["station_id", "observed_at", "received_at", "obs_id",
+                                                         *columns]))
     return latest_per_key(weather_obs, ["station_id", "observed_at"], ["received_at", "obs_id"])
 
 
@@ -69,7 +75,7 @@ def attach_sensor_weather(spark: SparkSession, base_dir: str) -> DataFrame:
     Readings are first reduced to one row per (station, day, hour), so the join to
     the hourly rows is an equi-join of two aggregated tables.
     """
-    readings = current_readings(read_table(spark, base_dir, "weather_obs"))
+    readings = current_readings(read_table(spark, base_dir, "weather_obs"), ["temp_c", "hum_pct", "wind_kmh"])
     per_hour = readings.groupBy("station_id", F.to_date("observed_at").alias("dteday"),
                                 F.hour("observed_at").cast("int").alias("hr")).agg(
         F.count(F.lit(1)).alias("readings"), F.avg("temp_c").alias("temp_c"), F.avg("hum_pct").alias("hum_pct"),
@@ -85,7 +91,8 @@ def daily_system_weather(spark: SparkSession, base_dir: str) -> DataFrame:
     weathersit is the day's most frequent non-null code (ties to the higher code),
     found from per-code counts so no list of readings is gathered.
     """
-    readings = current_readings(read_table(spark, base_dir, "weather_obs")) \
+    readings = current_readings(read_table(spark, base_dir, "weather_obs"),
+                                ["weathersit", "temp_c", "feel_c", "hum_pct", "wind_kmh"]) \
         .join(_station_systems(spark, base_dir), "station_id") \
         .withColumn("dteday", F.to_date("observed_at"))
     means = readings.groupBy("system_id", "dteday").agg(
@@ -106,7 +113,7 @@ def scale_by_max(spark: SparkSession, base_dir: str) -> DataFrame:
     The four maxima are one aggregation whose single row is read on the driver and
     applied as literals, so rows are never regrouped or joined for it.
     """
-    readings = current_readings(read_table(spark, base_dir, "weather_obs"))
+    readings = current_readings(read_table(spark, base_dir, "weather_obs"), ["temp_c", "feel_c", "hum_pct", "wind_kmh"])
     cols = {"temp_c": "temp_n", "feel_c": "feel_n", "hum_pct": "hum_n", "wind_kmh": "wind_n"}
     maxima = readings.agg(*[F.max(c).alias(c) for c in cols]).first().asDict()
 

@@ -27,8 +27,13 @@ def current_trips(trips: DataFrame) -> DataFrame:
     return latest_per_key(trips, ["trip_id"], ["recorded_at"])
 
 
-def _current(spark: SparkSession, base_dir: str) -> DataFrame:
-    return current_trips(read_table(spark, base_dir, "trips"))
+def _current(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Current trips, pruned to ``columns`` before the shuffle on trip_id (versions of a trip
+    that share recorded_at are copies, so pruning does not change which version wins)."""
+    trips = read_table(spark, base_dir, "trips")
+    if columns is not None:
+        trips = trips.select(*dict.fromkeys(["trip_id", "recorded_at", *columns]))
+    return current_trips(trips)
 
 
 def daily_demand_from_trips(trips: DataFrame, systems: DataFrame, holidays: DataFrame,
@@ -57,7 +62,8 @@ def hourly_demand_from_trips(trips: DataFrame) -> DataFrame:
 
 def rollup_trips_to_daily_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily demand per start station from the trip log; written as a table partitioned by date."""
-    daily = daily_demand_from_trips(_current(spark, base_dir), read_table(spark, base_dir, "systems"),
+    daily = daily_demand_from_trips(_current(spark, base_dir, ["system_id", "start_station", "started_at",
+                                                               "rider_type"]), read_table(spark, base_dir, "systems"),
                                     read_table(spark, base_dir, "holidays"))
     path = f"{job_folder(spark, 'rollup_trips_to_daily_demand')}/station_days"
     write_partitioned(daily, path, "dteday")
@@ -66,7 +72,7 @@ def rollup_trips_to_daily_demand(spark: SparkSession, base_dir: str) -> DataFram
 
 def rollup_trips_to_hourly_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly demand per start station from the trip log; written as a table partitioned by date."""
-    hourly = hourly_demand_from_trips(_current(spark, base_dir))
+    hourly = hourly_demand_from_trips(_current(spark, base_dir, ["start_station", "started_at", "rider_type"]))
     path = f"{job_folder(spark, 'rollup_trips_to_hourly_demand')}/station_hours"
     write_partitioned(hourly, path, "dteday")
     return spark.read.schema(hourly.schema).parquet(path).select(*hourly.columns)
@@ -114,14 +120,14 @@ def validate_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     return quarantined.select("trip_id", F.explode("reasons").alias("reason"))
 
 
-def _with_duration(spark: SparkSession, base_dir: str) -> DataFrame:
-    trips = _current(spark, base_dir)
+def _with_duration(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
+    trips = _current(spark, base_dir, ["duration_s", *columns])
     return trips.filter(F.col("duration_s").isNotNull() & (F.col("duration_s") >= 0))
 
 
 def trip_duration_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Box-plot statistics of trip duration per rider type and vehicle type (unknown when missing)."""
-    trips = _with_duration(spark, base_dir).select(
+    trips = _with_duration(spark, base_dir, ["rider_type", "rideable"]).select(
         F.coalesce(rider(), F.lit("unknown")).alias("rider"),
         F.coalesce(F.col("rideable"), F.lit("unknown")).alias("vehicle"), "duration_s")
     return boxplot.box_stats(trips, ["rider", "vehicle"], "duration_s")
@@ -129,7 +135,7 @@ def trip_duration_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def trip_duration_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trips whose duration lies strictly beyond their system's box-plot fences."""
-    trips = _with_duration(spark, base_dir).select("trip_id", "system_id", "duration_s")
+    trips = _with_duration(spark, base_dir, ["system_id"]).select("trip_id", "system_id", "duration_s")
     return boxplot.box_outliers(trips, ["system_id"], "duration_s") \
         .select("trip_id", "system_id", "duration_s", "side", "fence")
 
@@ -141,7 +147,7 @@ def approx_duration_quantiles(spark: SparkSession, base_dir: str, accuracy: int
     across tasks, so a very busy station costs no more memory than a quiet one; each
     answer is an observed duration whose rank is within n / accuracy of the exact one.
     """
-    trips = _with_duration(spark, base_dir).filter(F.col("start_station").isNotNull())
+    trips = _with_duration(spark, base_dir, ["start_station"]).filter(F.col("start_station").isNotNull())
     q = F.percentile_approx("duration_s", [0.5, 0.9, 0.99], accuracy)
     return trips.groupBy(F.col("start_station").alias("station_id")).agg(
         F.count(F.lit(1)).alias("n"), q.alias("q")) \

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from dockstat.operators.encode import FEATURES, LABEL, FeatureSpec, fit_encoding
+from dockstat.operators.partitioning import working_set
 from dockstat.operators.regression import coefficient_table, fit, fit_quality, residuals
 from dockstat.operators.tuning import STANDARD_GRID_VALUES, best_point, cross_validate, grid
 from dockstat.plans.daily_model import (CODE_OFFSETS, DAY_KEYS, FINAL_SPEC, daily_model_rows,
@@ -32,7 +33,7 @@ def assign_folds(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
 
 def _encoded_folds(spark: SparkSession, base_dir: str, spec: FeatureSpec, k: int):
     rows = daily_model_rows(spark, base_dir, spec).withColumn("fold", fold_column(k))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = working_set(rows)
     encoding = fit_encoding(rows, spec)
     encoded = encoding.transform(rows).select(FEATURES, LABEL, "fold").persist(StorageLevel.MEMORY_AND_DISK)
     return rows, encoding, encoded
