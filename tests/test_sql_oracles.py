@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same, duck
 
-PLAN_MODULES = ("exploration", "exports", "trips", "stations", "hourly")
+PLAN_MODULES = ("exploration", "exports", "trips", "stations", "hourly", "daily_model")
 
 
 def _cases():
@@ -20,7 +20,8 @@ def _cases():
 
 
 def _job(mod, name):
-    for where in (f"dockstat.plans.{mod}", "dockstat.plans.incremental", "dockstat.streaming.station_hours"):
+    for where in (f"dockstat.plans.{mod}", "dockstat.plans.incremental", "dockstat.plans.tuning_jobs",
+                  "dockstat.streaming.station_hours"):
         m = importlib.import_module(where)
         if hasattr(m, name):
             return getattr(m, name)
