@@ -7,8 +7,9 @@ Design for scale:
 * grid points with ``regParam = 0`` are one least-squares model, fitted once;
 * every distinct fit is one MLlib normal-equation pass over the persisted,
   encoded training fold; fits run concurrently from a thread pool;
-* all held-out scores come from a single aggregation pass that evaluates every
-  model on its own held-out fold.
+* all held-out scores come from a single aggregation pass: every fitted model's
+  own ``transform`` adds its prediction column to the same rows, and one ``agg``
+  sums each model's squared errors on its held-out fold.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,7 @@ def grid(reg_params, elastic_net_params) -> list[tuple[float, float]]:
 class LinearFit:
     intercept: float
     coefficients: list[float]
+    model: LinearRegressionModel | None = None
 
 
 def _fit_key(reg: float, alpha: float) -> tuple[float, float]:
@@ -43,38 +45,33 @@ def _fit_key(reg: float, alpha: float) -> tuple[float, float]:
 
 def fit_linear(train: DataFrame, reg: float, alpha: float) -> LinearFit:
     m = linear_regression(reg, alpha).fit(train)
-    return LinearFit(float(m.intercept), [float(w) for w in m.coefficients.toArray()])
-
-
-def _dot(arr, fit: LinearFit):
-    weights = F.array(*[F.lit(w) for w in fit.coefficients])
-    return F.aggregate(F.zip_with(arr, weights, lambda x, w: x * w), F.lit(0.0), lambda acc, v: acc + v) \
-        + F.lit(fit.intercept)
+    return LinearFit(float(m.intercept), [float(w) for w in m.coefficients.toArray()], m)
 
 
 def score_folds(encoded: DataFrame, fold_col: str, folds: int,
                 fits: dict[tuple[int, tuple[float, float]], LinearFit]) -> dict:
     """Held-out n, SSE and SST (about the fold's own mean) for every (fold, fit) in one pass."""
-    arr = vector_to_array(F.col(FEATURES))
-    base = encoded.select(F.col(fold_col).alias("_fold"), F.col(LABEL).alias("_y"), arr.alias("_x"))
+    base = encoded.select(F.col(fold_col).alias("_fold"), F.col(LABEL).alias("_y"), F.col(FEATURES))
+    names = {}
+    for i, (key, fit) in enumerate(fits.items()):
+        names[key] = f"_p{i}"
+        base = fit.model.copy().setPredictionCol(f"_p{i}").transform(base)
     aggs = []
     for f in range(folds):
         in_fold = F.col("_fold") == f
         aggs.append(F.count(F.when(in_fold, 1)).alias(f"n_{f}"))
         aggs.append((F.var_pop(F.when(in_fold, F.col("_y"))) * F.count(F.when(in_fold, 1))).alias(f"sst_{f}"))
-    names = {}
-    for i, ((f, key), fit) in enumerate(fits.items()):
-        err = F.col("_y") - _dot(F.col("_x"), fit)
-        aggs.append(F.sum(F.when(F.col("_fold") == f, err * err)).alias(f"sse_{i}"))
-        names[(f, key)] = f"sse_{i}"
+    for (f, _), pred in names.items():
+        err = F.col("_y") - F.col(pred)
+        aggs.append(F.sum(F.when(F.col("_fold") == f, err * err)).alias(f"sse{pred}"))
     row = base.agg(*aggs).collect()[0].asDict()
     return {"n": {f: row[f"n_{f}"] for f in range(folds)},
             "sst": {f: row[f"sst_{f}"] for f in range(folds)},
-            "sse": {k: row[v] for k, v in names.items()}}
+            "sse": {k: row[f"sse{v}"] for k, v in names.items()}}
 
 
 def cross_validate(encoded: DataFrame, fold_col: str, folds: int, points: list[tuple[float, float]],
-                   parallelism: int = 8) -> list[dict]:
+                   parallelism: int = 16) -> list[dict]:
     """Per grid point: mean held-out R2 and RMSE over folds, each fold scored against its own mean.
 
     ``encoded`` carries ``features``, ``label`` and the integer fold column; persist it
