@@ -59,3 +59,16 @@ def cast_double(df: DataFrame, cols: Sequence[str], strict: bool = True) -> Data
     if strict:
         return df.withColumns({c: F.col(c).cast("double") for c in cols})
     return df.withColumns({c: F.col(c).try_cast("double") for c in cols})
+
+
+def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows with no null in ``cols``.
+
+    Written as a conjunction of ``isNotNull`` tests rather than ``dropna``: the
+    plain predicate is pushed into Parquet scans for raw columns and stays cheap
+    in generated code when the columns are derived expressions.
+    """
+    cols = list(dict.fromkeys(cols))
+    if not cols:
+        return df
+    return df.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))

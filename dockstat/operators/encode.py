@@ -20,6 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockstat.functions.columns import drop_incomplete
+
 FEATURES = "features"
 LABEL = "label"
 
@@ -80,7 +82,7 @@ def preparation_statement(spec: FeatureSpec) -> str:
 
 def model_rows(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Rows usable by the model: no null in any column the spec reads."""
-    return df.dropna(subset=spec.used_columns)
+    return drop_incomplete(df, spec.used_columns)
 
 
 def with_label(df: DataFrame, spec: FeatureSpec, label_expr=None) -> DataFrame:

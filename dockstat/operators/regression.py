@@ -21,6 +21,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from dockstat.operators.encode import (FEATURES, LABEL, FeatureSpec, category_sizes, fit_encoding,
                                        slot_layout)
@@ -67,14 +68,15 @@ class FittedModel:
 
 
 def fit(rows: DataFrame, spec: FeatureSpec, reg_param: float = 0.0, elastic_net_param: float = 0.0,
-        encoding: PipelineModel | None = None) -> FittedModel:
+        encoding: PipelineModel | None = None, encoded: DataFrame | None = None) -> FittedModel:
     """Fit spec's model on ``rows`` (which must already carry the double ``label``).
 
     ``encoding`` may be shared between fits so that indicator domains come from a
-    fixed set of rows (for example all rows, when fitting on one fold).
+    fixed set of rows (for example all rows, when fitting on one fold); ``encoded``
+    may pass rows already run through that encoding.
     """
     encoding = encoding or fit_encoding(rows, spec)
-    encoded = encoding.transform(rows)
+    encoded = encoded if encoded is not None else encoding.transform(rows)
     lr_model = linear_regression(reg_param, elastic_net_param).fit(encoded)
     pipeline = PipelineModel(stages=[*encoding.stages, lr_model])
     sizes = category_sizes(encoding, spec)
@@ -86,6 +88,22 @@ COEFFICIENT_SCHEMA = T.StructType([
     T.StructField("level", T.IntegerType()), T.StructField("coefficient", T.DoubleType())])
 
 
+def fit_and_score(rows: DataFrame, spec: FeatureSpec, reg_param: float = 0.0,
+                  elastic_net_param: float = 0.0) -> tuple[FittedModel, dict]:
+    """Fit and measure in-sample quality, encoding each row once.
+
+    The encoded features and label are persisted for the two passes that need them
+    (the fit's Gram aggregation and the scoring pass), so the per-row one-hot and
+    assembly work is not repeated.
+    """
+    encoding = fit_encoding(rows, spec)
+    encoded = encoding.transform(rows).select(FEATURES, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+    model = fit(rows, spec, reg_param, elastic_net_param, encoding=encoding, encoded=encoded)
+    quality = fit_quality(model.regression.transform(encoded), model.p).first().asDict()
+    encoded.unpersist()
+    return model, quality
+
+
 def coefficient_rows(model: FittedModel) -> list[tuple]:
     rows = [(-1, "intercept", None, model.intercept)]
     rows += [(s, v, lvl, w) for (s, v, lvl), w in zip(model.slots, model.coefficients)]

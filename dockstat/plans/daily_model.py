@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockstat.functions.calendar import days_since_epoch
+from dockstat.functions.columns import drop_incomplete
 from dockstat.operators.dedup import latest_per_key
 from dockstat.operators.encode import (FeatureSpec, features_as_array, fit_encoding, model_rows,
                                        slot_layout, category_sizes, with_label, within_domain)
@@ -147,7 +148,7 @@ def one_hot_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Indicator vectors of yr, mnth, weekday and weathersit for station_days rows as stored."""
     spec = FeatureSpec(label="cnt", categoricals=("yr", "mnth", "weekday", "weathersit"), offsets=CODE_OFFSETS)
     rows = read_table(spark, base_dir, "station_days").select("instant", *spec.categoricals)
-    rows = rows.dropna(subset=list(spec.categoricals))
+    rows = drop_incomplete(rows, spec.categoricals)
     encoded = fit_encoding(rows, spec).transform(rows)
     from pyspark.ml.functions import vector_to_array
     return encoded.select("instant", *[vector_to_array(f"{c}_vec").alias(f"{c}_vec") for c in spec.categoricals])
@@ -160,7 +161,7 @@ def saved_model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{job_folder(spark, 'saved_model_roundtrip')}/model"
     save_model(model.pipeline, path)
     reloaded = load_model(path, spark.newSession())
-    raw = read_table(spark, base_dir, "station_days").dropna(subset=FINAL_SPEC.used_columns)
+    raw = drop_incomplete(read_table(spark, base_dir, "station_days"), FINAL_SPEC.used_columns)
     raw = within_domain(raw, FINAL_SPEC, model.sizes)
     in_memory = model.transform(raw).select(*raw.columns, F.col("prediction").alias("prediction_in_memory"))
     both = reloaded.transform(in_memory)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockstat.functions.columns import strict_ln
+from dockstat.functions.columns import drop_incomplete, strict_ln
 from dockstat.operators.encode import FeatureSpec, model_rows, with_label
 from dockstat.operators.grouped_ols import grouped_ols
 from dockstat.operators.partitioning import working_set
@@ -52,5 +52,5 @@ def hourly_demand_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def per_station_demand_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least squares of daily demand on working day and weather, fitted separately for every station."""
-    days = current_days(spark, base_dir, [*STATION_FEATURES, "cnt"]).dropna(subset=list(STATION_FEATURES))
+    days = drop_incomplete(current_days(spark, base_dir, [*STATION_FEATURES, "cnt"]), STATION_FEATURES)
     return grouped_ols(days, "station_id", "cnt", STATION_FEATURES, min_rows=5)

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockstat.functions.calendar import weekday, workingday
+from dockstat.functions.columns import drop_incomplete
 from dockstat.operators.encode import FeatureSpec, with_label
 from dockstat.operators.partitioning import working_set
-from dockstat.operators.regression import fit, fit_quality
+from dockstat.operators.regression import fit_and_score
 from dockstat.plans.daily_model import CODE_OFFSETS, PAIR_TERMS
 from dockstat.sources.tables import read_table
 
@@ -77,7 +78,7 @@ def demand_row_view(lineitem: DataFrame) -> DataFrame:
 
     Lines missing any input are left out; the null test reaches the Parquet scan.
     """
-    complete = lineitem.dropna(subset=list(ROW_INPUTS))
+    complete = drop_incomplete(lineitem, ROW_INPUTS)
     lines = complete.withColumn("dteday", F.to_date("l_shipdate"))
     return _finish(lines, (20 * F.col("l_quantity")).cast("bigint"),
                    (100 * F.round(100 * F.col("l_discount"))).cast("bigint"),
@@ -87,23 +88,23 @@ def demand_row_view(lineitem: DataFrame) -> DataFrame:
 
 def _rows(view: DataFrame, spec: FeatureSpec, spread_rows: bool) -> DataFrame:
     """Model rows of a view, pruned to the spec's columns and the label, persisted for the fit's passes."""
-    rows = with_label(view.dropna(subset=[*spec.used_columns, "cnt"]), spec).select(*spec.used_columns, "label")
+    rows = with_label(drop_incomplete(view, [*spec.used_columns, "cnt"]), spec).select(*spec.used_columns, "label")
     return working_set(rows, spread_rows)
 
 
 def planted_demand_day_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """n, p, r2 and adjusted r2 of least squares on the daily planted view."""
     rows = _rows(demand_day_view(read_table(spark, base_dir, "lineitem")), DAY_SPEC, spread_rows=True)
-    model = fit(rows, DAY_SPEC, 0.0, 0.0)
-    out = fit_quality(model.transform(rows), model.p).select("n", "p", "r2", "r2_adj")
-    return out
+    _, q = fit_and_score(rows, DAY_SPEC)
+    rows.unpersist()
+    return spark.createDataFrame([(q["n"], q["p"], q["r2"], q["r2_adj"])], "n bigint, p int, r2 double, r2_adj double")
 
 
 def planted_demand_row_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recovered weather weights (temp, hum, windspeed and the three products) and r2 on the per-row view."""
-    rows = _rows(demand_row_view(read_table(spark, base_dir, "lineitem")), ROW_SPEC, spread_rows=False)
-    model = fit(rows, ROW_SPEC, 0.0, 0.0)
-    r2 = fit_quality(model.transform(rows), model.p).first()["r2"]
+    rows = _rows(demand_row_view(read_table(spark, base_dir, "lineitem")), ROW_SPEC, spread_rows=True)
+    model, q = fit_and_score(rows, ROW_SPEC)
+    r2 = q["r2"]
     rows.unpersist()
     weights = {var: w for (_, var, lvl), w in zip(model.slots, model.coefficients) if lvl is None}
     terms = ["temp", "hum", "windspeed", "th", "tw", "hw"]
