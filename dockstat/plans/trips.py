@@ -14,6 +14,7 @@ from dockstat.functions.calendar import calendar_columns
 from dockstat.operators import boxplot
 from dockstat.operators.dedup import latest_per_key
 from dockstat.operators.joins import bounded_broadcast
+from dockstat.operators.partitioning import working_set
 from dockstat.operators.rollup import RIDER_TYPES, demand_counts, rider, system_holidays, with_holiday_flag
 from dockstat.session import job_folder
 from dockstat.sources.sinks import write_partitioned
@@ -65,17 +66,17 @@ def rollup_trips_to_daily_demand(spark: SparkSession, base_dir: str) -> DataFram
     daily = daily_demand_from_trips(_current(spark, base_dir, ["system_id", "start_station", "started_at",
                                                                "rider_type"]), read_table(spark, base_dir, "systems"),
                                     read_table(spark, base_dir, "holidays"))
-    path = f"{job_folder(spark, 'rollup_trips_to_daily_demand')}/station_days"
-    write_partitioned(daily, path, "dteday")
-    return spark.read.schema(daily.schema).parquet(path).select(*daily.columns)
+    daily = working_set(daily, spread_rows=False)
+    write_partitioned(daily, f"{job_folder(spark, 'rollup_trips_to_daily_demand')}/station_days", "dteday")
+    return daily
 
 
 def rollup_trips_to_hourly_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly demand per start station from the trip log; written as a table partitioned by date."""
     hourly = hourly_demand_from_trips(_current(spark, base_dir, ["start_station", "started_at", "rider_type"]))
-    path = f"{job_folder(spark, 'rollup_trips_to_hourly_demand')}/station_hours"
-    write_partitioned(hourly, path, "dteday")
-    return spark.read.schema(hourly.schema).parquet(path).select(*hourly.columns)
+    hourly = working_set(hourly, spread_rows=False)
+    write_partitioned(hourly, f"{job_folder(spark, 'rollup_trips_to_hourly_demand')}/station_hours", "dteday")
+    return hourly
 
 
 def trip_rule_violations(trips: DataFrame, stations: DataFrame) -> DataFrame:
