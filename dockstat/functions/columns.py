@@ -72,3 +72,15 @@ def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     if not cols:
         return df
     return df.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
+
+
+def select_positions(df: DataFrame, positions: Sequence[int], names: Sequence[str]) -> DataFrame:
+    """Keep the columns at 0-based ``positions`` (in that order) and name them ``names``.
+
+    For headerless inputs whose fields are known only by position, e.g. keeping
+    fields 2..12 and 15 of a 16-field daily export.
+    """
+    if len(positions) != len(names):
+        raise ValueError("one name is needed per kept position")
+    cols = df.columns
+    return df.select(*[F.col(cols[p]).alias(n) for p, n in zip(positions, names)])

@@ -87,7 +87,7 @@ def fit_and_export_residuals(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     rows = _persisted(daily_model_rows(spark, base_dir))
     model = fit_final(rows)
-    scored = residuals(model.transform(rows), DAY_KEYS)
+    scored = working_set(residuals(model.transform(rows), DAY_KEYS), spread_rows=False)
     out = job_folder(spark, "fit_and_export_residuals")
     write_headerless_csv(scored.select("cnt", "prediction", "residual"), f"{out}/residuals")
     save_model(model.pipeline, f"{out}/model")
