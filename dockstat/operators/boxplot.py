@@ -1,10 +1,9 @@
 """Box-plot statistics and outliers, grouped or over whole columns.
 
-Quartiles interpolate linearly at 0-based position (n-1)*q of the sorted values
-(Spark's exact ``percentile``). Spark aggregates ``percentile`` partially per map
-task into (distinct value -> count) maps, so a hot group costs memory in its
-number of distinct values, not its rows; ``approximate=True`` switches to the
-bounded-memory ``percentile_approx`` sketch for high-cardinality measures.
+Quartiles interpolate linearly at 0-based position (n-1)*q of the sorted values,
+computed exactly by rank (:mod:`dockstat.operators.quantiles`) so that no group's
+values are gathered in one task; ``approximate=True`` switches to the cheaper
+bounded-memory ``percentile_approx`` sketch.
 
 Whiskers end at the farthest value within 1.5 * IQR of the box, inclusive, and
 never inside the box. Values beyond the whiskers are exactly the values beyond the
@@ -20,26 +19,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockstat.operators.joins import bounded_broadcast
+from dockstat.operators.quantiles import exact_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
 WHISKER = 1.5
 
 
-def quartiles(value: str, approximate: bool = False, accuracy: int = 10000):
-    if approximate:
-        return F.percentile_approx(F.col(value), list(QUARTILES), accuracy)
-    return F.percentile(F.col(value), F.array(*[F.lit(q) for q in QUARTILES]))
+def quartiles(value: str, accuracy: int = 10000):
+    """Approximate quartiles from Spark's bounded-memory ``percentile_approx`` sketch."""
+    return F.percentile_approx(F.col(value), list(QUARTILES), accuracy)
 
 
 def fences(df: DataFrame, groups: Sequence[str], value: str, approximate: bool = False) -> DataFrame:
     """Per group: n (non-null values), q1, median, q3, lo and hi fences. ``groups`` must not be empty."""
     if not groups:
         raise ValueError("box statistics need at least one grouping column (unpivot whole columns first)")
-    qs = F.col("_q")
-    stats = (df.filter(F.col(value).isNotNull()).groupBy(*groups)
-             .agg(F.count(F.col(value)).alias("n"), quartiles(value, approximate).alias("_q")))
-    stats = stats.select(*groups, "n", qs[0].cast("double").alias("q1"), qs[1].cast("double").alias("median"),
-                         qs[2].cast("double").alias("q3"))
+    if approximate:
+        qs = F.col("_q")
+        stats = (df.filter(F.col(value).isNotNull()).groupBy(*groups)
+                 .agg(F.count(F.col(value)).alias("n"), quartiles(value).alias("_q")))
+        stats = stats.select(*groups, "n", qs[0].cast("double").alias("q1"), qs[1].cast("double").alias("median"),
+                             qs[2].cast("double").alias("q3"))
+    else:
+        stats = exact_quantiles(df, groups, value, QUARTILES, ["q1", "median", "q3"])
     iqr = F.col("q3") - F.col("q1")
     return stats.withColumns({"lo": F.col("q1") - WHISKER * iqr, "hi": F.col("q3") + WHISKER * iqr})
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dockstat.functions.columns import abbreviate, add_products, decode, denormalize
 from dockstat.operators import boxplot, profile
+from dockstat.operators.quantiles import exact_quantiles
 from dockstat.plans.daily_model import CODE_OFFSETS
 from dockstat.sources.tables import read_table
 
@@ -99,11 +100,11 @@ def interaction_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     stacked = terms.select("cnt", *INTERACTION_TERMS).unpivot(["cnt"], list(INTERACTION_TERMS), "term", "value") \
         .filter(F.col("value").isNotNull())
     v = F.col("value")
-    q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return stacked.groupBy("term").agg(
-        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"),
-        q[0].alias("q1"), q[1].alias("median"), q[2].alias("q3"),
+    moments = stacked.groupBy("term").agg(
+        F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"),
         profile.pearson(v, F.col("cnt").cast("double")).alias("corr_cnt"))
+    quarts = exact_quantiles(stacked, ["term"], "value", (0.25, 0.5, 0.75), ("q1", "median", "q3"))
+    return quarts.join(moments, "term").select("term", "n", "mean", "stddev", "q1", "median", "q3", "corr_cnt")
 
 
 def month_label_order(spark: SparkSession, base_dir: str) -> DataFrame:

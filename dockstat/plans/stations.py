@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dockstat.functions.calendar import calendar_columns
 from dockstat.operators.dedup import distinct_on, latest_per_key
 from dockstat.operators.joins import bounded_broadcast
+from dockstat.operators.quantiles import exact_quantiles
 from dockstat.operators.rollup import system_holidays, with_holiday_flag
 from dockstat.plans.daily_model import current_days
 from dockstat.sources.tables import read_table
@@ -63,10 +64,12 @@ def system_hourly_demand(spark: SparkSession, base_dir: str) -> DataFrame:
 def station_hourly_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distribution of hourly demand by hour of day, for working and non-working days."""
     c = F.col("cnt")
-    q = F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return hourly_rows(spark, base_dir).groupBy("workingday", "hr").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(c).alias("mean_cnt"), q[0].alias("q1"), q[1].alias("median"),
-        q[2].alias("q3"), (F.sum("casual") / F.sum(c)).alias("casual_share"))
+    hours = hourly_rows(spark, base_dir).select("workingday", "hr", "cnt", "casual")
+    moments = hours.groupBy("workingday", "hr").agg(
+        F.avg(c).alias("mean_cnt"), (F.sum("casual") / F.sum(c)).alias("casual_share"))
+    quarts = exact_quantiles(hours, ["workingday", "hr"], "cnt", (0.25, 0.5, 0.75), ("q1", "median", "q3"))
+    return quarts.join(moments, ["workingday", "hr"]) \
+        .select("workingday", "hr", "n", "mean_cnt", "q1", "median", "q3", "casual_share")
 
 
 def attach_sensor_weather(spark: SparkSession, base_dir: str) -> DataFrame:
