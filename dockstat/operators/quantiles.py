@@ -1,7 +1,11 @@
-"""Exact quantiles by rank, without holding any group in one task.
+"""Exact quantiles that never hold an unbounded group in one task.
 
 Quantile q of a group's n sorted values is linear interpolation at 0-based
-position (n-1)*q. The values are range-partitioned on (group, value), so a hot
+position (n-1)*q. One cheap pass first measures (with a mergeable HyperLogLog
+sketch) the largest number of distinct values in any group. When that is within
+``max_distinct``, Spark's exact ``percentile`` runs: its partial buffers hold
+(distinct value, count) pairs, so the check bounds their size. Otherwise the
+quantiles are found by rank: the values are range-partitioned on (group, value), so a hot
 group spreads over many partitions, and sorted within each partition; a row's
 position inside its partition gives its local rank. Counts per (partition,
 group) form a small table whose running sums are the rank offsets; the rows at
@@ -21,15 +25,34 @@ from dockstat.operators.joins import bounded_broadcast
 
 _ROW_BITS = 33  # monotonically_increasing_id puts the partition index above the low 33 bits
 
+# Largest number of distinct values per group for which percentile's value-count buffers are used.
+MAX_DISTINCT_FOR_BUFFERS = 100_000
+
 
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, qs: Sequence[float],
-                    names: Sequence[str], partitions: int | None = None) -> DataFrame:
+                    names: Sequence[str], partitions: int | None = None,
+                    max_distinct: int = MAX_DISTINCT_FOR_BUFFERS) -> DataFrame:
     """Per group (non-null values only): n and one column per quantile in ``qs``, named ``names``."""
     groups = list(groups)
-    spark = df.sparkSession
+    vals = df.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    widest = vals.groupBy(*groups).agg(F.approx_count_distinct("_v", 0.02).alias("_d")).agg(F.max("_d")).first()[0]
+    if widest is not None and widest <= max_distinct:
+        return _by_buffers(vals, groups, qs, names)
+    return _by_rank(vals, groups, qs, names, partitions)
+
+
+def _by_buffers(vals: DataFrame, groups: list[str], qs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    q = F.percentile(F.col("_v"), F.array(*[F.lit(float(x)) for x in qs]))
+    out = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+    return out.select(*groups, F.col("n").cast("bigint").alias("n"),
+                      *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
+
+
+def _by_rank(vals: DataFrame, groups: list[str], qs: Sequence[float], names: Sequence[str],
+             partitions: int | None) -> DataFrame:
+    spark = vals.sparkSession
     parts = partitions or max(spark.sparkContext.defaultParallelism,
                               int(spark.conf.get("spark.sql.shuffle.partitions")))
-    vals = df.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     ranged = (vals.repartitionByRange(parts, *groups, "_v").sortWithinPartitions(*groups, "_v")
               .withColumn("_id", F.monotonically_increasing_id()))
     ranged = ranged.withColumns({

@@ -1,4 +1,4 @@
-"""Exact rank-based quantiles against NumPy, with a hot group spread over many range partitions."""
+"""Exact quantiles against NumPy: the rank method (hot group over many range partitions) and buffers."""
 
 import numpy as np
 import pytest
@@ -6,8 +6,8 @@ import pytest
 from dockstat.operators.quantiles import exact_quantiles
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 16])
-def test_exact_quantiles_match_numpy_linear_interpolation(spark, partitions):
+@pytest.mark.parametrize("partitions,max_distinct", [(1, 0), (3, 0), (16, 0), (None, 100_000)])
+def test_exact_quantiles_match_numpy_linear_interpolation(spark, partitions, max_distinct):
     rng = np.random.default_rng(11)
     rows = [("hot", float(v)) for v in rng.integers(0, 50, 3000)]          # many ties in one big group
     rows += [("cold", float(v)) for v in rng.normal(size=7)]
@@ -15,7 +15,8 @@ def test_exact_quantiles_match_numpy_linear_interpolation(spark, partitions):
     df = spark.createDataFrame(rows, "g string, v double")
     qs = (0.0, 0.25, 0.5, 0.75, 0.9, 1.0)
     names = [f"q{i}" for i in range(len(qs))]
-    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", qs, names, partitions=partitions).collect()}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", qs, names, partitions=partitions,
+                                                      max_distinct=max_distinct).collect()}
     for g in ("hot", "cold", "single", "withnull"):
         vals = np.array([v for k, v in rows if k == g and v is not None])
         assert got[g].n == len(vals)
