@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dockstat.functions.columns import abbreviate, add_products, decode, denormalize
 from dockstat.operators import boxplot, profile
+from dockstat.operators.partitioning import working_set
 from dockstat.operators.quantiles import exact_quantiles
 from dockstat.plans.daily_model import CODE_OFFSETS
 from dockstat.sources.tables import read_table
@@ -44,7 +45,11 @@ def _days(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def level_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often each code of the seven categorical columns occurs (null codes form their own level)."""
-    return profile.level_frequencies(_days(spark, base_dir), CATEGORICALS)
+    return level_frequencies_of(_days(spark, base_dir))
+
+
+def level_frequencies_of(days: DataFrame) -> DataFrame:
+    return profile.level_frequencies(days, CATEGORICALS)
 
 
 def group_values(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,7 +60,11 @@ def group_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def grouped_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Box-plot statistics of demand for each level of each categorical column (one stacked pass)."""
-    days = _days(spark, base_dir).select("cnt", *CATEGORICALS)
+    return grouped_box_stats_of(_days(spark, base_dir))
+
+
+def grouped_box_stats_of(days: DataFrame) -> DataFrame:
+    days = days.select("cnt", *CATEGORICALS)
     stacked = days.unpivot(["cnt"], list(CATEGORICALS), "column", "level").filter(F.col("level").isNotNull())
     return boxplot.box_stats(stacked, ["column", "level"], "cnt") \
         .select("column", F.col("level").cast("int"), "n", "q1", "median", "q3", "whisker_lo", "whisker_hi",
@@ -64,7 +73,11 @@ def grouped_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Box-plot statistics of each weather measure and of demand over the whole table."""
-    stacked = boxplot.long_values(_days(spark, base_dir), [], MEASURES)
+    return box_stats_of(_days(spark, base_dir))
+
+
+def box_stats_of(days: DataFrame) -> DataFrame:
+    stacked = boxplot.long_values(days, [], MEASURES)
     return boxplot.box_stats(stacked, ["column"], "value")
 
 
@@ -76,7 +89,11 @@ def box_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def target_profile(spark: SparkSession, base_dir: str, bins: int = 10) -> DataFrame:
     """Demand against each continuous weather measure in equal-width bins."""
-    days = _days(spark, base_dir).select("cnt", *[F.col(c).cast("double") for c in WEATHER])
+    return target_profile_of(_days(spark, base_dir), bins)
+
+
+def target_profile_of(days: DataFrame, bins: int = 10) -> DataFrame:
+    days = days.select("cnt", *[F.col(c).cast("double") for c in WEATHER])
     stacked = days.unpivot(["cnt"], list(WEATHER), "column", "x")
     binned = profile.equal_width_bins(stacked, "column", "x", bins)
     y = F.col("cnt")
@@ -89,14 +106,26 @@ def feature_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.feature_correlation(_days(spark, base_dir), MEASURES)
 
 
+def feature_correlation_of(days: DataFrame) -> DataFrame:
+    return profile.feature_correlation(days, MEASURES)
+
+
 def numeric_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean, sample standard deviation, minimum and maximum of each weather measure and of demand."""
     return profile.numeric_summary(_days(spark, base_dir), MEASURES)
 
 
+def numeric_summary_of(days: DataFrame) -> DataFrame:
+    return profile.numeric_summary(days, MEASURES)
+
+
 def interaction_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distribution of each weather interaction term and its correlation with demand."""
-    terms = add_products(_days(spark, base_dir).select("cnt", *WEATHER), INTERACTION_TERMS)
+    return interaction_profile_of(_days(spark, base_dir))
+
+
+def interaction_profile_of(days: DataFrame) -> DataFrame:
+    terms = add_products(days.select("cnt", *WEATHER), INTERACTION_TERMS)
     stacked = terms.select("cnt", *INTERACTION_TERMS).unpivot(["cnt"], list(INTERACTION_TERMS), "term", "value") \
         .filter(F.col("value").isNotNull())
     v = F.col("value")
@@ -146,7 +175,8 @@ def profile_daily_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """End-to-end exploration report in one long table: section, column, level/bin, statistic, value.
 
     Runs frequencies, per-level demand box plots, weather summaries and box plots,
-    binned demand profiles, correlations and interaction profiles, and stacks their
+    binned demand profiles, correlations and interaction profiles over one
+    persisted read of the table (only the profiled columns), and stacks their
     numbers so one job materializes the whole report.
     """
     def melt(df: DataFrame, section: str, column: str, key: str | None, stats: list[str]) -> DataFrame:
@@ -156,15 +186,16 @@ def profile_daily_table(spark: SparkSession, base_dir: str) -> DataFrame:
                          key_col.alias("key"), F.expr(f"stack({len(stats)}, {stack}) as (statistic, value)"))
 
     box = ["n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "outliers"]
+    days = working_set(_days(spark, base_dir).select("instant", "cnt", *CATEGORICALS, *WEATHER), spread_rows=False)
     parts = [
-        melt(level_frequencies(spark, base_dir), "frequency", "column", "level", ["n"]),
-        melt(grouped_box_stats(spark, base_dir), "demand_by_level", "column", "level", box),
-        melt(numeric_summary(spark, base_dir), "summary", "column", None, ["n", "mean", "stddev", "min", "max"]),
-        melt(box_stats(spark, base_dir), "box", "column", None, box),
-        melt(target_profile(spark, base_dir), "demand_by_bin", "column", "bin", ["n", "mean_y", "min_y", "max_y"]),
-        melt(feature_correlation(spark, base_dir).withColumn("pair", F.concat_ws("~", "a", "b")),
+        melt(level_frequencies_of(days), "frequency", "column", "level", ["n"]),
+        melt(grouped_box_stats_of(days), "demand_by_level", "column", "level", box),
+        melt(numeric_summary_of(days), "summary", "column", None, ["n", "mean", "stddev", "min", "max"]),
+        melt(box_stats_of(days), "box", "column", None, box),
+        melt(target_profile_of(days), "demand_by_bin", "column", "bin", ["n", "mean_y", "min_y", "max_y"]),
+        melt(feature_correlation_of(days).withColumn("pair", F.concat_ws("~", "a", "b")),
              "correlation", "pair", None, ["n", "corr"]),
-        melt(interaction_profile(spark, base_dir), "interaction", "term", None,
+        melt(interaction_profile_of(days), "interaction", "term", None,
              ["n", "mean", "stddev", "q1", "median", "q3", "corr_cnt"]),
     ]
     out = parts[0]
