@@ -234,3 +234,23 @@ def flag_unusual_days(spark: SparkSession, base_dir: str, threshold: float = 3.0
     return (scored.withColumn("z", z).filter(F.abs(F.col("z")) > threshold)
             .select("instant", "station_id", "dteday", F.col("cnt").cast("bigint").alias("cnt"),
                     "prediction", "residual", "z"))
+
+
+def station_residual_profile(spark: SparkSession, base_dir: str, threshold: float = 3.0) -> DataFrame:
+    """The final model's residuals per station and weekday: where does one shared model fit badly?
+
+    Per (station_id, weekday): n, mean and sample standard deviation of the
+    residual, mean absolute residual, and the share of days whose residual lies
+    beyond ``threshold`` standard deviations of all residuals. A station whose
+    mean residual is far from zero on some weekday has demand the calendar and
+    weather slots do not explain.
+    """
+    rows = _persisted(daily_model_rows(spark, base_dir))
+    model = fit_final(rows)
+    scored = working_set(residuals(model.transform(rows), [*DAY_KEYS, "weekday"]), spread_rows=False)
+    sd = scored.agg(F.stddev_samp("residual")).first()[0]
+    e = F.col("residual")
+    beyond = F.when(F.abs(e) > F.lit(threshold * sd), 1.0).otherwise(0.0) if sd else F.lit(0.0)
+    return scored.groupBy("station_id", "weekday").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(e).alias("mean_residual"), F.stddev_samp(e).alias("sd_residual"),
+        F.avg(F.abs(e)).alias("mean_abs_residual"), F.avg(beyond).alias("share_beyond"))

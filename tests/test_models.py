@@ -172,3 +172,16 @@ def test_hourly_model_metrics_match_lstsq(spark, sf001):
     w = np.linalg.lstsq(A, y, rcond=None)[0]
     r2 = 1 - np.sum((y - A @ w) ** 2) / np.sum((y - y.mean()) ** 2)
     assert hourly.hourly_demand_model(spark, sf001).first().r2 == pytest.approx(r2, abs=1e-6)
+
+
+def test_station_residual_profile_matches_pandas(spark, sf001):
+    res = daily_model.final_residuals(spark, sf001).toPandas()
+    days = daily_model.daily_model_rows(spark, sf001).select("instant", "weekday").toPandas()
+    res = res.merge(days, on="instant")
+    sd = res.residual.std()
+    got = daily_model.station_residual_profile(spark, sf001).toPandas().set_index(["station_id", "weekday"])
+    for (sid, wd), g in res.groupby(["station_id", "weekday"]):
+        row = got.loc[(sid, wd)]
+        assert row.n == len(g)
+        assert row.mean_residual == pytest.approx(g.residual.mean(), abs=1e-6)
+        assert row.share_beyond == pytest.approx((g.residual.abs() > 3 * sd).mean())
