@@ -48,10 +48,11 @@ def apply_feed(table: KeyedTable, feed: DataFrame, batch: Column, batches_per_co
 
 
 def merge_trip_corrections(spark: SparkSession, base_dir: str, batches_per_commit: int | None = None) -> DataFrame:
-    """Upsert the trip feed, batch by arrival day, into a current-trips table; return its current rows."""
+    """Upsert the trip feed, batch by arrival day, into a current-trips table, compact it, return its rows."""
     trips = read_table(spark, base_dir, "trips")
     table = KeyedTable(spark, job_folder(spark, "merge_trip_corrections"), ["trip_id"], ["recorded_at"])
     apply_feed(table, trips, arrival_day("recorded_at"), batches_per_commit)
+    table.compact()
     return table.current().select(*trips.columns)
 
 
@@ -61,6 +62,7 @@ def upsert_weather_readings(spark: SparkSession, base_dir: str, batches_per_comm
     table = KeyedTable(spark, job_folder(spark, "upsert_weather_readings"), ["station_id", "observed_at"],
                        ["received_at", "obs_id"])
     apply_feed(table, obs, arrival_day("received_at"), batches_per_commit)
+    table.compact()
     return table.current().select(*obs.columns)
 
 

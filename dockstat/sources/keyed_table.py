@@ -9,6 +9,12 @@ exactly the batches that are not recorded. Readers see one row per key: the
 version with the greatest ``order_by`` values, whatever order or grouping the
 batches came in, so even a replay under a different grouping (which writes exact
 duplicates) reads the same.
+
+``compact`` writes the current rows as a new base snapshot and records which
+commits it includes (the manifest is written last, so a half-written snapshot is
+never read). Readers take the newest snapshot plus only the commits after it:
+snapshot rows whose keys the newer commits do not touch pass through a broadcast
+anti-join without a shuffle, and only the touched keys are merged.
 """
 
 from __future__ import annotations
@@ -20,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockstat.operators.dedup import latest_per_key
+from dockstat.operators.joins import bounded_broadcast
 
 BATCH = "batch"
 
@@ -40,21 +47,29 @@ def commit_id(batch_ids: Sequence[str]) -> str:
 
 
 class BatchLog:
-    """Ids of committed batches, one small Parquet folder per commit."""
+    """Ids of committed batches and of the commits that hold them, one small Parquet folder per commit."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def applied(self) -> set[str]:
+    def _read(self) -> DataFrame | None:
         if not _exists(self.spark, self.path):
-            return set()
-        log = self.spark.read.schema("batch_id string").parquet(self.path)
-        return {r["batch_id"] for r in log.distinct().collect()}
+            return None
+        return self.spark.read.schema("batch_id string, commit_id string").parquet(self.path)
+
+    def applied(self) -> set[str]:
+        log = self._read()
+        return set() if log is None else {r["batch_id"] for r in log.select("batch_id").distinct().collect()}
+
+    def commits(self) -> set[str]:
+        log = self._read()
+        return set() if log is None else {r["commit_id"] for r in log.select("commit_id").distinct().collect()}
 
     def record(self, batch_ids: Sequence[str]) -> None:
-        rows = self.spark.createDataFrame([(str(b),) for b in batch_ids], "batch_id string")
-        rows.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/commit={commit_id(batch_ids)}")
+        cid = commit_id(batch_ids)
+        rows = self.spark.createDataFrame([(str(b), cid) for b in batch_ids], "batch_id string, commit_id string")
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/commit={cid}")
 
 
 class KeyedTable:
@@ -92,9 +107,62 @@ class KeyedTable:
         """Every committed row version, with the ``batch`` (commit) it came in."""
         return self.spark.read.parquet(self.data_path).withColumn(BATCH, F.col(BATCH).cast("string"))
 
-    def current(self, columns: Sequence[str] | None = None) -> DataFrame:
-        """One row per key: the version with the greatest ``order_by`` (exact repeats count once)."""
-        versions = self.versions().drop(BATCH)
-        if columns is not None:
-            versions = versions.select(*columns)
+    @property
+    def snapshot_path(self) -> str:
+        return f"{self.path}/snapshots"
+
+    @property
+    def manifest_path(self) -> str:
+        return f"{self.path}/_snapshots"
+
+    def latest_snapshot(self) -> tuple[int, set[str]] | None:
+        """(sequence number, commits it includes) of the newest complete snapshot."""
+        if not _exists(self.spark, self.manifest_path):
+            return None
+        manifest = self.spark.read.schema("seq long, commit_id string").parquet(self.manifest_path)
+        rows = manifest.collect()
+        if not rows:
+            return None
+        seq = max(r["seq"] for r in rows)
+        return seq, {r["commit_id"] for r in rows if r["seq"] == seq}
+
+    def _merge(self, versions: DataFrame) -> DataFrame:
         return latest_per_key(versions, self.keys, self.order_by)
+
+    def current(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """One row per key: the version with the greatest ``order_by`` (exact repeats count once).
+
+        Only commits recorded in the log are read, so rows of an interrupted commit
+        stay invisible until its batches are applied again.
+        """
+        snap = self.latest_snapshot()
+        if snap is None:
+            committed = sorted(self.log.commits())
+            out = self._merge(self.versions().filter(F.col(BATCH).isin(committed)).drop(BATCH))
+        else:
+            seq, included = snap
+            base = self.spark.read.parquet(f"{self.snapshot_path}/seq={seq}")
+            newer = sorted(self.log.commits() - included)
+            if not newer:
+                out = base
+            else:
+                delta = self.versions().filter(F.col(BATCH).isin(newer)).drop(BATCH).select(*base.columns)
+                touched = bounded_broadcast(delta.select(*self.keys).distinct())
+                untouched = base.join(touched, self.keys, "left_anti")
+                merged = self._merge(delta.unionByName(base.join(touched, self.keys, "left_semi")))
+                out = untouched.unionByName(merged)
+        return out.select(*columns) if columns is not None else out
+
+    def compact(self) -> None:
+        """Write the current rows as a new snapshot, then its manifest; nothing is deleted."""
+        commits = self.log.commits()
+        snap = self.latest_snapshot()
+        if not commits or (snap is not None and commits <= snap[1]):
+            return
+        seq = 0 if snap is None else snap[0] + 1
+        rows = self.current()
+        if self.partition_by:
+            rows = rows.repartition(*self.partition_by)
+        rows.write.mode("overwrite").parquet(f"{self.snapshot_path}/seq={seq}")
+        manifest = self.spark.createDataFrame([(seq, c) for c in sorted(commits)], "seq long, commit_id string")
+        manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.manifest_path}/snap={seq}")

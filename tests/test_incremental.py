@@ -68,3 +68,21 @@ def test_streaming_count_resumes_from_checkpoint(spark, sf001, scratch_dir):
         table = station_hours.run_hour_counts(spark, feed, work)
     assert_same(table.current(["station_id", "window_start", "window_end", "trips"]), duck(sf001),
                 trips_sql.STREAM_STATION_HOUR_COUNTS_SQL)
+
+
+def test_compacted_table_merges_newer_commits_without_rereading_old_ones(spark, sf001, scratch_dir):
+    trips = read_table(spark, sf001, "trips")
+    batch = incremental.arrival_day("recorded_at")
+    ids = incremental.pending(trips.withColumn("b", batch), F.col("b"), set())
+    table = KeyedTable(spark, f"{scratch_dir}/c", ["trip_id"], ["recorded_at"])
+    first, second = ids[:500], ids[500:]
+    table.apply(trips.filter(batch.isin(first)), first)
+    table.compact()
+    assert table.latest_snapshot()[0] == 0
+    table.apply(trips.filter(batch.isin(second)), second)
+    replay = first[10:12]
+    table.apply(trips.filter(batch.isin(replay)), replay)
+    assert_same(table.current().select(*trips.columns), duck(sf001), trips_sql.MERGE_TRIP_CORRECTIONS_SQL)
+    table.compact()
+    assert table.latest_snapshot()[0] == 1
+    assert_same(table.current().select(*trips.columns), duck(sf001), trips_sql.MERGE_TRIP_CORRECTIONS_SQL)
