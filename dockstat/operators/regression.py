@@ -13,7 +13,6 @@ with population standard deviations and a free intercept.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -133,11 +132,3 @@ def fit_quality(scored: DataFrame, p: int, label: str = LABEL, prediction: str =
         (F.col("sse") / n).alias("mse"), F.sqrt(F.col("sse") / n).alias("rmse"), F.col("mae"),
         r2.alias("r2"),
         (F.lit(1.0) - (F.lit(1.0) - r2) * (n - 1) / (n - F.lit(p) - 1)).alias("r2_adj"))
-
-
-def metrics_dict(row) -> dict:
-    return row.asDict()
-
-
-def adjusted_r2(r2: float, n: int, p: int) -> float:
-    return 1.0 - (1.0 - r2) * (n - 1) / (n - p - 1) if n - p - 1 > 0 else math.nan

@@ -103,7 +103,7 @@ def target_profile_of(days: DataFrame, bins: int = 10) -> DataFrame:
 
 def feature_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlation of every pair of weather measures and demand."""
-    return profile.feature_correlation(_days(spark, base_dir), MEASURES)
+    return feature_correlation_of(_days(spark, base_dir))
 
 
 def feature_correlation_of(days: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def feature_correlation_of(days: DataFrame) -> DataFrame:
 
 def numeric_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean, sample standard deviation, minimum and maximum of each weather measure and of demand."""
-    return profile.numeric_summary(_days(spark, base_dir), MEASURES)
+    return numeric_summary_of(_days(spark, base_dir))
 
 
 def numeric_summary_of(days: DataFrame) -> DataFrame:
