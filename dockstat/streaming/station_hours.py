@@ -65,6 +65,7 @@ def run_hour_counts(spark: SparkSession, feed: DataFrame, work_dir: str) -> Keye
     query = (counts.writeStream.outputMode("update").option("checkpointLocation", f"{work_dir}/checkpoint")
              .foreachBatch(upsert).trigger(availableNow=True).start())
     query.awaitTermination()
+    table.compact()
     return table
 
 

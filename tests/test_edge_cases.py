@@ -140,3 +140,21 @@ def test_equal_width_bins_put_maximum_in_last_bin_and_constant_in_null(spark):
     df = spark.createDataFrame([("a", float(v)) for v in [0, 5, 10]] + [("b", 2.0), ("b", 2.0)], "g string, x double")
     got = sorted((r.g, r.x, r.bin) for r in profile.equal_width_bins(df, "g", "x").collect())
     assert got == [("a", 0.0, 1), ("a", 5.0, 6), ("a", 10.0, 10), ("b", 2.0, None), ("b", 2.0, None)]
+
+
+def test_type_inference_edges(spark):
+    # Made-up export fields: 64-bit overflow, an impossible date, exponents and blanks.
+    rows = [(["9223372036854775807", "2021-02-28", "1e3", "", "7"],),
+            (["9223372036854775808", "2021-02-30", "2.5", "", "x"],)]
+    df = spark.createDataFrame(rows, "fields array<string>")
+    got = {r.column: (r.inferred_type, r.blanks) for r in L.infer_types(df, ["a", "b", "c", "d", "e"]).collect()}
+    assert got == {"a": ("double", 0), "b": ("string", 0), "c": ("double", 0), "d": ("string", 2),
+                   "e": ("string", 0)}
+
+
+def test_lenient_parse_keeps_row_and_nulls_bad_fields(spark):
+    fields = F.array(*[F.lit(v) for v in ["12", "NA", "-", "n/a", "2021-13-01", " 3"]])
+    row = spark.range(1).select(L.parse_int(fields[0]).alias("a"), L.parse_int(fields[1]).alias("b"),
+                                L.parse_decimal(fields[2]).alias("c"), L.parse_decimal(fields[3]).alias("d"),
+                                L.parse_date(fields[4]).alias("e"), L.parse_int(fields[5]).alias("f")).first()
+    assert tuple(row) == (12, None, None, None, None, None)
