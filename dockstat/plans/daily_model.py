@@ -9,7 +9,8 @@ three pairwise products, with the penalty ``regParam = 1``, ``elasticNetParam =
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockstat.functions.calendar import days_since_epoch
@@ -19,20 +20,11 @@ from dockstat.operators.encode import (FeatureSpec, features_as_array, fit_encod
                                        slot_layout, category_sizes, with_label, within_domain)
 from dockstat.operators.partitioning import working_set
 from dockstat.operators.regression import coefficient_table, fit, fit_quality, residuals
+from dockstat.plans.specs import CODE_OFFSETS, FINAL_SPEC
 from dockstat.session import job_folder
 from dockstat.sources.sinks import load_model, save_model, write_headerless_csv
 from dockstat.sources.tables import read_table
 
-# Codes published 1-based that the models rebase to start at 0.
-CODE_OFFSETS = (("season", 1), ("mnth", 1), ("weathersit", 1))
-
-PAIR_TERMS = (("th", ("temp", "hum")), ("tw", ("temp", "windspeed")), ("hw", ("hum", "windspeed")))
-
-FINAL_SPEC = FeatureSpec(label="cnt", categoricals=("yr", "mnth", "weekday", "weathersit"),
-                         numerics=("temp", "hum", "windspeed"), products=PAIR_TERMS, offsets=CODE_OFFSETS)
-
-BASE_SPEC = FINAL_SPEC.with_products(())
-
 FINAL_REG_PARAM = 1.0
 FINAL_ELASTIC_NET_PARAM = 1.0
 
@@ -150,7 +142,6 @@ def one_hot_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = read_table(spark, base_dir, "station_days").select("instant", *spec.categoricals)
     rows = drop_incomplete(rows, spec.categoricals)
     encoded = fit_encoding(rows, spec).transform(rows)
-    from pyspark.ml.functions import vector_to_array
     return encoded.select("instant", *[vector_to_array(f"{c}_vec").alias(f"{c}_vec") for c in spec.categoricals])
 
 
@@ -208,7 +199,6 @@ def residual_autocorrelation(spark: SparkSession, base_dir: str) -> DataFrame:
     One shuffle on ``station_id`` serves both window specs; a station holds at most
     one row per calendar day, so a window partition is bounded by the span of days.
     """
-    from pyspark.sql import Window
     scored = final_residuals(spark, base_dir)
     by_station = Window.partitionBy("station_id")
     ordered = by_station.orderBy("dteday")

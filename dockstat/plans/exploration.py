@@ -15,7 +15,7 @@ from dockstat.functions.columns import abbreviate, add_products, decode, denorma
 from dockstat.operators import boxplot, profile
 from dockstat.operators.partitioning import working_set
 from dockstat.operators.quantiles import exact_quantiles
-from dockstat.plans.daily_model import CODE_OFFSETS
+from dockstat.plans.specs import CODE_OFFSETS
 from dockstat.sources.tables import read_table
 
 CATEGORICALS = ("season", "yr", "mnth", "holiday", "weekday", "workingday", "weathersit")

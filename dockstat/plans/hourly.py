@@ -10,7 +10,8 @@ from dockstat.operators.encode import FeatureSpec, model_rows, with_label
 from dockstat.operators.grouped_ols import grouped_ols
 from dockstat.operators.partitioning import working_set
 from dockstat.operators.regression import coefficient_rows, fit, fit_quality
-from dockstat.plans.daily_model import CODE_OFFSETS, PAIR_TERMS, current_days
+from dockstat.plans.daily_model import current_days
+from dockstat.plans.specs import CODE_OFFSETS, PAIR_TERMS
 from dockstat.plans.stations import hourly_rows
 from dockstat.sources.tables import read_table
 

@@ -19,7 +19,7 @@ from dockstat.functions.columns import drop_incomplete
 from dockstat.operators.encode import FeatureSpec, with_label
 from dockstat.operators.partitioning import working_set
 from dockstat.operators.regression import fit_and_score
-from dockstat.plans.daily_model import CODE_OFFSETS, PAIR_TERMS
+from dockstat.plans.specs import CODE_OFFSETS, PAIR_TERMS
 from dockstat.sources.tables import read_table
 
 BASE_YEAR = 1995

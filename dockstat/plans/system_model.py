@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dockstat.operators.encode import model_rows, with_label
 from dockstat.operators.partitioning import working_set
 from dockstat.operators.regression import fit_and_score
-from dockstat.plans.daily_model import FINAL_ELASTIC_NET_PARAM, FINAL_REG_PARAM, FINAL_SPEC
+from dockstat.plans.daily_model import FINAL_ELASTIC_NET_PARAM, FINAL_REG_PARAM
+from dockstat.plans.specs import FINAL_SPEC
 from dockstat.plans.stations import daily_system_weather, system_calendar, system_daily_demand
 from dockstat.sources.tables import read_table
 

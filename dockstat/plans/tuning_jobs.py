@@ -9,17 +9,12 @@ from dockstat.operators.encode import FEATURES, LABEL, FeatureSpec, fit_encoding
 from dockstat.operators.partitioning import working_set
 from dockstat.operators.regression import coefficient_table, fit, fit_quality, residuals
 from dockstat.operators.tuning import STANDARD_GRID_VALUES, best_point, cross_validate, grid
-from dockstat.plans.daily_model import (CODE_OFFSETS, DAY_KEYS, FINAL_SPEC, daily_model_rows,
-                                        fold_column)
+from dockstat.plans.daily_model import DAY_KEYS, daily_model_rows, fold_column
+from dockstat.plans.specs import FINAL_SPEC, REDUCED_SPEC, RUN_SPECS
 from dockstat.session import job_folder
 from dockstat.sources.sinks import save_model, write_headerless_csv
 from dockstat.sources.tables import read_table
 
-# The reduced feature set of the ridge search: working-day flag and felt temperature,
-# with the triple weather product.
-REDUCED_SPEC = FeatureSpec(label="cnt", categoricals=("yr", "mnth", "workingday", "weathersit"),
-                           numerics=("atemp", "hum", "windspeed"),
-                           products=(("thw", ("atemp", "hum", "windspeed")),), offsets=CODE_OFFSETS)
 
 RIDGE_VALUES = tuple(round(i / 10, 1) for i in range(11))
 
@@ -104,7 +99,6 @@ def train_daily_demand_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def experiment_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Experiment log as a job: per feature set, 2-fold CV over the 6x6 grid, refit the winner, record metrics."""
-    from dockstat.plans.selection_jobs import RUN_SPECS
     records = []
     for name, spec in RUN_SPECS.items():
         rows, encoding, results = grid_scores(spark, base_dir, spec)

@@ -10,10 +10,10 @@ from dockstat.operators.encode import FeatureSpec, fit_encoding, with_label
 from dockstat.operators.grouped_ols import grouped_ols
 from dockstat.operators.regression import fit
 from dockstat.operators.tuning import cross_validate, grid
-from dockstat.plans import daily_model, hourly, planted, selection_jobs, tuning_jobs
+from dockstat.plans import daily_model, hourly, planted, selection_jobs, specs, tuning_jobs
 
 
-def _design(spark, base, spec=daily_model.FINAL_SPEC):
+def _design(spark, base, spec=specs.FINAL_SPEC):
     rows = daily_model.daily_model_rows(spark, base, spec)
     enc = fit_encoding(rows, spec).transform(rows).select(vector_to_array("features").alias("x"), "label",
                                                           "instant", "station_id", "dteday")
@@ -128,7 +128,7 @@ def test_grouped_ols_matches_numpy_per_group(spark):
 
 
 def test_significance_matches_numpy(spark, sf001):
-    X, y, _ = _design(spark, sf001, daily_model.BASE_SPEC)
+    X, y, _ = _design(spark, sf001, specs.BASE_SPEC)
     got = selection_jobs.coefficient_significance(spark, sf001).orderBy("slot").toPandas()
     A = np.column_stack([np.ones(len(y)), X])
     w = np.linalg.solve(A.T @ A, A.T @ y)

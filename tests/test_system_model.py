@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 
 from dockstat.operators.encode import fit_encoding, model_rows, with_label
-from dockstat.plans import daily_model, stations_sql, system_model
+from dockstat.plans import specs, stations_sql, system_model
 from tests.compare import assert_same, duck
 from tests.test_models import _elastic_net
 
@@ -23,7 +23,7 @@ def test_system_days_join_the_three_system_tables(spark, sf001):
 
 
 def test_system_model_matches_coordinate_descent(spark, sf001):
-    spec = daily_model.FINAL_SPEC
+    spec = specs.FINAL_SPEC
     rows = with_label(model_rows(system_model.system_days(spark, sf001), spec), spec)
     enc = fit_encoding(rows, spec).transform(rows).select(vector_to_array("features").alias("x"), "label").toPandas()
     X, y = np.array(enc.x.tolist()), enc.label.to_numpy()
