@@ -101,6 +101,7 @@ class DailyDemandMerge:
             self.log.record(ids)
 
     def _recompute(self, days) -> None:
+        """Demand of the given start dates from the trip state: one current row per trip, then counts."""
         versions = self.state.versions().filter(F.col("start_day").isin(days)).drop("batch")
         trips = versions.groupBy("trip_id").agg(F.max(F.struct("recorded_at", "start_station", "start_day",
                                                                "rider_type")).alias("v")).select("trip_id", "v.*")
@@ -108,7 +109,7 @@ class DailyDemandMerge:
             F.col("start_station").alias("station_id"), F.col("start_day").alias("dteday")).agg(
             F.count(F.when(rider() == "casual", 1)).alias("casual"),
             F.count(F.when(rider() == "registered", 1)).alias("registered"),
-            F.count_distinct("trip_id").alias("cnt"))
+            F.count(F.lit(1)).alias("cnt"))
         (daily.repartition("dteday").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dteday").parquet(self.daily_path))
 
