@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.storagelevel import StorageLevel
 
@@ -97,16 +99,23 @@ def train_daily_demand_model(spark: SparkSession, base_dir: str) -> DataFrame:
         "rmse double, r2 double, r2_adj double")
 
 
-def experiment_runs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Experiment log as a job: per feature set, 2-fold CV over the 6x6 grid, refit the winner, record metrics."""
-    records = []
-    for name, spec in RUN_SPECS.items():
+def experiment_runs(spark: SparkSession, base_dir: str, concurrent_runs: int = 2) -> DataFrame:
+    """Experiment log as a job: per feature set, 2-fold CV over the 6x6 grid, refit the winner, record metrics.
+
+    Feature sets are searched ``concurrent_runs`` at a time; each search runs its
+    own fits concurrently as well.
+    """
+    def run(item):
+        name, spec = item
         rows, encoding, results = grid_scores(spark, base_dir, spec)
         best, model = _refit_best(rows, encoding, results, spec)
         q = fit_quality(model.transform(rows), model.p).first()
-        records.append((name, best["reg_param"], best["elastic_net_param"], best["mean_r2"], q["n"], q["p"],
-                        q["mse"], q["rmse"], q["r2"], q["r2_adj"]))
         rows.unpersist()
+        return (name, best["reg_param"], best["elastic_net_param"], best["mean_r2"], q["n"], q["p"],
+                q["mse"], q["rmse"], q["r2"], q["r2_adj"])
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_runs)) as pool:
+        records = list(pool.map(run, RUN_SPECS.items()))
     return spark.createDataFrame(
         records, "run string, reg_param double, elastic_net_param double, mean_cv_r2 double, n bigint, p int, "
                  "mse double, rmse double, r2 double, r2_adj double")
