@@ -185,3 +185,23 @@ def test_station_residual_profile_matches_pandas(spark, sf001):
         assert row.n == len(g)
         assert row.mean_residual == pytest.approx(g.residual.mean(), abs=1e-6)
         assert row.share_beyond == pytest.approx((g.residual.abs() > 3 * sd).mean())
+
+
+def test_residual_autocorrelation_and_profile_match_pandas(spark, sf001):
+    res = daily_model.final_residuals(spark, sf001).toPandas()
+    got = daily_model.residual_autocorrelation(spark, sf001).toPandas().set_index("station_id")
+    for sid, g in res.groupby("station_id"):
+        e = g.sort_values("dteday").residual.to_numpy()
+        d = e - e.mean()
+        want = (d[:-1] @ d[1:]) / (d @ d) if len(e) >= 3 and e.min() != e.max() else None
+        assert got.loc[sid].n == len(e)
+        assert got.loc[sid].r1 == pytest.approx(want, abs=1e-9)
+    temps = daily_model.daily_model_rows(spark, sf001).select("instant", "temp").toPandas()
+    res = res.merge(temps, on="instant")
+    lo, hi = res.temp.min(), res.temp.max()
+    res["bin"] = np.minimum(np.floor(10 * (res.temp - lo) / (hi - lo)).astype(int) + 1, 10)
+    prof = daily_model.residual_profile(spark, sf001).toPandas().set_index("bin")
+    for b, g in res.groupby("bin"):
+        assert prof.loc[b].n == len(g)
+        assert prof.loc[b].mean_residual == pytest.approx(g.residual.mean(), abs=1e-6)
+        assert prof.loc[b].max_residual == pytest.approx(g.residual.max(), abs=1e-6)
