@@ -205,3 +205,17 @@ def test_residual_autocorrelation_and_profile_match_pandas(spark, sf001):
         assert prof.loc[b].n == len(g)
         assert prof.loc[b].mean_residual == pytest.approx(g.residual.mean(), abs=1e-6)
         assert prof.loc[b].max_residual == pytest.approx(g.residual.max(), abs=1e-6)
+
+
+def test_holdout_evaluate_matches_numpy(spark, sf001):
+    X, y, pdf = _design(spark, sf001)
+    days = (pd.to_datetime(pdf.dteday) - pd.Timestamp("1970-01-01")).dt.days
+    folds = ((pdf.station_id + days) % 2).to_numpy()
+    b0, beta = _elastic_net(X[folds == 0], y[folds == 0], 1.0, 1.0)
+    yt = y[folds == 1]
+    err = yt - (b0 + X[folds == 1] @ beta)
+    got = daily_model.holdout_evaluate(spark, sf001).first()
+    assert got.n == len(yt)
+    assert got.mse == pytest.approx(np.mean(err ** 2), rel=1e-6)
+    assert got.mae == pytest.approx(np.mean(np.abs(err)), rel=1e-6)
+    assert got.r2 == pytest.approx(1 - np.sum(err ** 2) / np.sum((yt - yt.mean()) ** 2), abs=1e-6)
