@@ -219,3 +219,16 @@ def test_holdout_evaluate_matches_numpy(spark, sf001):
     assert got.mse == pytest.approx(np.mean(err ** 2), rel=1e-6)
     assert got.mae == pytest.approx(np.mean(np.abs(err)), rel=1e-6)
     assert got.r2 == pytest.approx(1 - np.sum(err ** 2) / np.sum((yt - yt.mean()) ** 2), abs=1e-6)
+
+
+def test_search_interactions_base_row_matches_coordinate_descent(spark, sf001):
+    X, y, _ = _design(spark, sf001, specs.BASE_SPEC)
+    b0, beta = _elastic_net(X, y, 1.0, 1.0)
+    mse = np.mean((y - b0 - X @ beta) ** 2)
+    rows = {r.terms: r for r in selection_jobs.search_interactions(spark, sf001).collect()}
+    assert rows["none"].p == X.shape[1]
+    assert rows["none"].mse == pytest.approx(mse, rel=1e-6)
+    assert rows["none"].d_r2_adj == 0.0
+    assert sum(r.chosen for r in rows.values()) == 1
+    best = max(rows.values(), key=lambda r: r.r2_adj)
+    assert best.chosen
