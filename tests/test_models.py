@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from dockstat.operators.encode import FeatureSpec, fit_encoding, with_label
+from dockstat.operators.encode import FeatureSpec, category_sizes, fit_encoding, slot_layout, with_label
 from dockstat.operators.grouped_ols import grouped_ols
 from dockstat.operators.regression import fit
 from dockstat.operators.tuning import cross_validate, grid
@@ -232,3 +232,21 @@ def test_search_interactions_base_row_matches_coordinate_descent(spark, sf001):
     assert sum(r.chosen for r in rows.values()) == 1
     best = max(rows.values(), key=lambda r: r.r2_adj)
     assert best.chosen
+
+
+def test_prune_zero_features_matches_coordinate_descent(spark, sf001):
+    spec = specs.ALL_SPEC
+    X, y, _ = _design(spark, sf001, spec)
+    b0, beta = _elastic_net(X, y, 1.0, 1.0)
+    r2 = 1 - np.sum((y - b0 - X @ beta) ** 2) / np.sum((y - y.mean()) ** 2)
+    rows = daily_model.daily_model_rows(spark, sf001, spec)
+    layout = slot_layout(spec, category_sizes(fit_encoding(rows, spec), spec))
+    want = {v: 0.0 for v in spec.variables()}
+    for (_, var, _), w in zip(layout, beta):
+        want[var] = max(want[var], abs(w))
+    got = {r.variable: r for r in selection_jobs.prune_zero_features(spark, sf001).collect()}
+    largest = max(want.values())
+    for v, row in got.items():
+        assert row.r2_before == pytest.approx(r2, abs=1e-6)
+        assert row.max_abs_weight == pytest.approx(want[v], abs=1e-4)
+        assert row.kept == (want[v] > 1e-9 * largest + 1e-6)
