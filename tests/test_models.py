@@ -250,3 +250,13 @@ def test_prune_zero_features_matches_coordinate_descent(spark, sf001):
         assert row.r2_before == pytest.approx(r2, abs=1e-6)
         assert row.max_abs_weight == pytest.approx(want[v], abs=1e-4)
         assert row.kept == (want[v] > 1e-9 * largest + 1e-6)
+
+
+def test_select_from_groups_chooses_lowest_error_per_group(spark, sf001):
+    rows = selection_jobs.select_from_groups(spark, sf001).collect()
+    assert [r.group_no for r in rows] == [1, 1, 2, 2, 3, 3, 3]
+    for g in (1, 2, 3):
+        group = [r for r in rows if r.group_no == g]
+        chosen = [r for r in group if r.chosen]
+        assert len(chosen) == 1
+        assert chosen[0].mse == min(r.mse for r in group)
