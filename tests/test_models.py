@@ -260,3 +260,13 @@ def test_select_from_groups_chooses_lowest_error_per_group(spark, sf001):
         chosen = [r for r in group if r.chosen]
         assert len(chosen) == 1
         assert chosen[0].mse == min(r.mse for r in group)
+
+
+def test_compare_models_ranks_by_adjusted_r2(spark, sf001):
+    rows = sorted(selection_jobs.compare_models(spark, sf001).collect(), key=lambda r: r.rank)
+    assert [r.rank for r in rows] == [1, 2, 3, 4]
+    assert {r.run for r in rows} == {"all", "base", "final", "reduced"}
+    for a, b in zip(rows, rows[1:]):
+        assert (a.r2_adj, -a.p) >= (b.r2_adj, -b.p)
+    for r in rows:
+        assert r.r2_adj == pytest.approx(1 - (1 - r.r2) * (r.n - 1) / (r.n - r.p - 1))
