@@ -270,3 +270,17 @@ def test_compare_models_ranks_by_adjusted_r2(spark, sf001):
         assert (a.r2_adj, -a.p) >= (b.r2_adj, -b.p)
     for r in rows:
         assert r.r2_adj == pytest.approx(1 - (1 - r.r2) * (r.n - 1) / (r.n - r.p - 1))
+
+
+def test_residual_moments_and_flags_match_pandas(spark, sf001):
+    e = daily_model.final_residuals(spark, sf001).toPandas()
+    r = e.residual.to_numpy()
+    d = r - r.mean()
+    m2, m3, m4 = np.mean(d ** 2), np.mean(d ** 3), np.mean(d ** 4)
+    got = daily_model.residual_diagnostics(spark, sf001).first()
+    assert got.n == len(r)
+    assert got.stddev == pytest.approx(r.std(ddof=1), rel=1e-9)
+    assert got.skewness == pytest.approx(m3 / m2 ** 1.5, rel=1e-6)
+    assert got.excess_kurtosis == pytest.approx(m4 / m2 ** 2 - 3, rel=1e-6)
+    flagged = {row.instant for row in daily_model.flag_unusual_days(spark, sf001).collect()}
+    assert flagged == set(e.instant[np.abs(r / r.std(ddof=1)) > 3])
