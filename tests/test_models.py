@@ -284,3 +284,19 @@ def test_residual_moments_and_flags_match_pandas(spark, sf001):
     assert got.excess_kurtosis == pytest.approx(m4 / m2 ** 2 - 3, rel=1e-6)
     flagged = {row.instant for row in daily_model.flag_unusual_days(spark, sf001).collect()}
     assert flagged == set(e.instant[np.abs(r / r.std(ddof=1)) > 3])
+
+
+def test_per_station_models_match_numpy(spark, sf001):
+    cols = ["workingday", "temp", "hum", "windspeed"]
+    days = daily_model.current_days(spark, sf001, [*cols, "cnt"]).toPandas().dropna(subset=cols)
+    got = hourly.per_station_demand_models(spark, sf001).toPandas().set_index("station_id")
+    for sid, g in days.groupby("station_id"):
+        A = np.column_stack([np.ones(len(g)), g[cols].to_numpy(dtype=float)])
+        yv = g.cnt.to_numpy(dtype=float)
+        w = np.linalg.lstsq(A, yv, rcond=None)[0]
+        row = got.loc[sid]
+        assert row.n == len(g)
+        assert [row.intercept, row.b_workingday, row.b_temp, row.b_hum, row.b_windspeed] == \
+            pytest.approx(list(w), rel=1e-6, abs=1e-6)
+        res = yv - A @ w
+        assert row.r2 == pytest.approx(1 - res @ res / np.sum((yv - yv.mean()) ** 2), abs=1e-8)
