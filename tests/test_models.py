@@ -300,3 +300,16 @@ def test_per_station_models_match_numpy(spark, sf001):
             pytest.approx(list(w), rel=1e-6, abs=1e-6)
         res = yv - A @ w
         assert row.r2 == pytest.approx(1 - res @ res / np.sum((yv - yv.mean()) ** 2), abs=1e-8)
+
+
+def test_log_linear_fit_matches_lstsq(spark, sf001):
+    spec = hourly.LOG_HOURLY_SPEC
+    rows = with_label(hourly.model_rows(hourly.hourly_rows(spark, sf001), spec), spec, F.ln(F.col("cnt")))
+    enc = fit_encoding(rows, spec).transform(rows).select(vector_to_array("features").alias("x"), "label").toPandas()
+    X, y = np.array(enc.x.tolist()), enc.label.to_numpy()
+    A = np.column_stack([np.ones(len(y)), X])
+    w = np.linalg.lstsq(A, y, rcond=None)[0]
+    mse = np.mean((y - A @ w) ** 2)
+    got = hourly.fit_log_linear(spark, sf001).orderBy("slot").toPandas()
+    assert np.allclose(got.coefficient.to_numpy(), w, rtol=1e-6, atol=1e-6)
+    assert got.mse.iloc[0] == pytest.approx(mse, rel=1e-6)
