@@ -313,3 +313,20 @@ def test_log_linear_fit_matches_lstsq(spark, sf001):
     got = hourly.fit_log_linear(spark, sf001).orderBy("slot").toPandas()
     assert np.allclose(got.coefficient.to_numpy(), w, rtol=1e-6, atol=1e-6)
     assert got.mse.iloc[0] == pytest.approx(mse, rel=1e-6)
+
+
+def test_ridge_search_matches_numpy(spark, sf001):
+    X, y, pdf = _design(spark, sf001, specs.REDUCED_SPEC)
+    days = (pd.to_datetime(pdf.dteday) - pd.Timestamp("1970-01-01")).dt.days
+    folds = ((pdf.station_id + days) % 3).to_numpy()
+    got = {r.reg_param: r for r in tuning_jobs.cross_validate_ridge(spark, sf001).collect()}
+    for lam in (0.3, 1.0):
+        r2s, rmses = [], []
+        for f in range(3):
+            tr, te = folds != f, folds == f
+            b0, beta = _elastic_net(X[tr], y[tr], lam, 0.0)
+            err = y[te] - b0 - X[te] @ beta
+            r2s.append(1 - err @ err / np.sum((y[te] - y[te].mean()) ** 2))
+            rmses.append(np.sqrt(np.mean(err ** 2)))
+        assert got[lam].mean_r2 == pytest.approx(np.mean(r2s), abs=1e-6)
+        assert got[lam].mean_rmse == pytest.approx(np.mean(rmses), rel=1e-6)
