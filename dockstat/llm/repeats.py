@@ -115,7 +115,8 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW, anchor_words: int
     """row, start and windows: runs of windows whose words occur at another place too."""
     found = saved(text_edges(documents, window, anchor_words), "edges")
     anchors = found.groupBy("anchor").agg(F.count("*").alias("times"), F.min("context").alias("a"), F.max("context").alias("b"))
-    anchors = anchors.where("times > 1").select("anchor", (F.col("a") != F.col("b")).alias("branches"))
+    # Joins with a table read back deal both sides out anew, so that Spark can split a hot anchor.
+    anchors = saved(anchors.where("times > 1").select("anchor", (F.col("a") != F.col("b")).alias("branches")), "anchors")
     shared = saved(found.join(anchors, "anchor"), "shared-edges")
 
     branching = shared.where("branches")
@@ -125,7 +126,8 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW, anchor_words: int
 
     windows = saved(_branch_windows(_packed(documents), contexts.select("one.*", "times"), window), "windows")
     twice = windows.groupBy("hash_a", "hash_b").agg(F.sum("times").alias("total")).where("total > 1")
-    single = windows.where("times = 1").join(twice.select("hash_a", "hash_b"), ["hash_a", "hash_b"])
+    twice = saved(twice.select("hash_a", "hash_b"), "repeated-windows")
+    single = windows.where("times = 1").join(twice, ["hash_a", "hash_b"])
 
     spans = [part.select("row", "start", "windows") for part in (shared.where("not branches"), repeated)]
     return spans[0].union(spans[1]).union(single.select("row", "start", F.lit(1).alias("windows")))
