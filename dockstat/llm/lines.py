@@ -125,7 +125,8 @@ def drop_shared_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_docu
     runs = LineRuns()
     for batch in _batches(hashes, batches):
         runs.add(batch)
-    shared = runs.merged().where(F.col("documents") >= min_documents).select(*KEY, "keeper")
+    # Read back, it is dealt out anew in the join, so that Spark can split a line with very many documents.
+    shared = saved(runs.merged().where(F.col("documents") >= min_documents).select(*KEY, "keeper"), "shared-lines")
     drops = hashes.join(shared, KEY).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
     drops = drops.groupBy("row").agg(F.collect_set(F.struct(*KEY)).alias("_drops"))
     keyed = documents.withColumn("_row", row_key())
