@@ -14,11 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def rebase_codes(df: DataFrame, offsets: Mapping[str, int]) -> DataFrame:
-    """Shift integer codes so they start at 0, e.g. ``{"mnth": 1}`` turns 1..12 into 0..11."""
-    return df.withColumns({c: F.col(c) - F.lit(k) for c, k in offsets.items()})
-
-
 def product(cols: Sequence[str]) -> Column:
     """Product of the named columns; null when any factor is null."""
     return reduce(mul, [F.col(c) for c in cols])
@@ -54,13 +49,6 @@ def strict_ln(value: Column, what: str = "value") -> Column:
             .otherwise(F.raise_error(F.concat(F.lit(f"ln of non-positive {what}: "), value.cast("string")))))
 
 
-def cast_double(df: DataFrame, cols: Sequence[str], strict: bool = True) -> DataFrame:
-    """Text to double. Strict casts fail on bad input (ANSI); lenient ones give null."""
-    if strict:
-        return df.withColumns({c: F.col(c).cast("double") for c in cols})
-    return df.withColumns({c: F.col(c).try_cast("double") for c in cols})
-
-
 def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows with no null in ``cols``.
 

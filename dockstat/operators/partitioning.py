@@ -7,14 +7,15 @@ from pyspark.storagelevel import StorageLevel
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's default parallelism.
+    """Round-robin ``df`` over the cluster's cores, or as many partitions as a shuffle has if that is more.
 
     Used before persisting a working set that fits and grid searches scan many
     times: a single-file input or an adaptively coalesced shuffle can leave it in
     one partition, which would put every later pass on one core. An explicit
     partition count is kept by adaptive execution.
     """
-    return df.repartition(max(1, df.sparkSession.sparkContext.defaultParallelism))
+    spark = df.sparkSession
+    return df.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def working_set(df: DataFrame, spread_rows: bool = True) -> DataFrame:

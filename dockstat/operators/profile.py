@@ -52,7 +52,8 @@ def pearson(a, b):
     x, y = F.when(both, a), F.when(both, b)
     vx, vy = F.var_pop(x), F.var_pop(y)
     r = F.try_divide(F.covar_pop(x, y), F.sqrt(vx * vy))
-    valid = (F.count(x) >= 2) & (vx > 0) & (vy > 0)
+    # Merged variances of a constant can end up just above 0; least and greatest value cannot.
+    valid = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     return F.when(valid, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 

@@ -1,16 +1,10 @@
 """Exact quantiles that never hold an unbounded group in one task.
 
-Quantile q of a group's n sorted values is linear interpolation at 0-based
-position (n-1)*q. One cheap pass first measures (with a mergeable HyperLogLog
-sketch) the largest number of distinct values in any group. When that is within
-``max_distinct``, Spark's exact ``percentile`` runs: its partial buffers hold
-(distinct value, count) pairs, so the check bounds their size. Otherwise the
-quantiles are found by rank: the values are range-partitioned on (group, value), so a hot
-group spreads over many partitions, and sorted within each partition; a row's
-position inside its partition gives its local rank. Counts per (partition,
-group) form a small table whose running sums are the rank offsets; the rows at
-the needed ranks are then picked out with a broadcast join, and the quantiles
-interpolated from those few rows. No step gathers a group's values.
+Equal values are counted first, so a very common value is one row however often it
+occurs. The counted values are range-partitioned on (group, value), which spreads a
+large group over many partitions; running totals inside each partition, shifted by the
+totals of the partitions before it, give the ranks that every value takes. Quantile q of
+a group's n sorted values is linear interpolation at 0-based position (n-1)*q.
 """
 
 from __future__ import annotations
@@ -19,72 +13,48 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
-from dockstat.operators.joins import bounded_broadcast
+from dockstat.operators.joins import null_safe_join
+from dockstat.session import shared_root
 
-_ROW_BITS = 33  # monotonically_increasing_id puts the partition index above the low 33 bits
 
-# Largest number of distinct values per group for which percentile's value-count buffers are used.
-MAX_DISTINCT_FOR_BUFFERS = 100_000
+def value_counts(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """groups, _v, _c: how often each non-null value occurs in each group."""
+    values = df.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    return values.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
 
 
-def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, qs: Sequence[float],
-                    names: Sequence[str], partitions: int | None = None,
-                    max_distinct: int = MAX_DISTINCT_FOR_BUFFERS) -> DataFrame:
-    """Per group (non-null values only): n and one column per quantile in ``qs``, named ``names``."""
+def counted_quantiles(counts: DataFrame, groups: Sequence[str], qs: Sequence[float], names: Sequence[str],
+                      partitions: int | None = None) -> DataFrame:
+    """Per group of ``value_counts``: n and one column per quantile in ``qs``, named ``names``."""
     groups = list(groups)
-    vals = df.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    widest = vals.groupBy(*groups).agg(F.approx_count_distinct("_v", 0.02).alias("_d")).agg(F.max("_d")).first()[0]
-    if widest is not None and widest <= max_distinct:
-        return _by_buffers(vals, groups, qs, names)
-    return _by_rank(vals, groups, qs, names, partitions)
-
-
-def _by_buffers(vals: DataFrame, groups: list[str], qs: Sequence[float], names: Sequence[str]) -> DataFrame:
-    q = F.percentile(F.col("_v"), F.array(*[F.lit(float(x)) for x in qs]))
-    out = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-    return out.select(*groups, F.col("n").cast("bigint").alias("n"),
-                      *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
-
-
-def _by_rank(vals: DataFrame, groups: list[str], qs: Sequence[float], names: Sequence[str],
-             partitions: int | None) -> DataFrame:
-    spark = vals.sparkSession
-    parts = partitions or max(spark.sparkContext.defaultParallelism,
-                              int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = (vals.repartitionByRange(parts, *groups, "_v").sortWithinPartitions(*groups, "_v")
-              .withColumn("_id", F.monotonically_increasing_id()))
-    ranged = ranged.withColumns({
-        "_pid": F.shiftrightunsigned(F.col("_id"), _ROW_BITS),
-        "_li": F.col("_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))}).drop("_id") \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-
-    # One row per (partition, group): how many values and where they start inside the partition.
-    pieces = ranged.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_c"), F.min("_li").alias("_first"))
+    spark = counts.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range bounds are sampled anew whenever a plan runs, so both uses below must read one written result.
+    shared_root(spark)
+    ranged = counts.repartitionByRange(parts, *groups, "_v").withColumn("_pid", F.spark_partition_id()).checkpoint()
     before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*groups)
-    pieces = pieces.withColumns({"_offset": F.coalesce(F.sum("_c").over(before), F.lit(0)),
-                                 "_n": F.sum("_c").over(whole)})
+    pieces = ranged.groupBy(*groups, "_pid").agg(F.sum("_c").alias("_size")).withColumns({
+        "_offset": F.coalesce(F.sum("_size").over(before), F.lit(0)),
+        "_n": F.sum("_size").over(Window.partitionBy(*groups))}).drop("_size")
+    inside = Window.partitionBy(*groups, "_pid").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = null_safe_join(ranged.withColumn("_end", F.sum("_c").over(inside)), pieces, [*groups, "_pid"])
+    end = F.col("_offset") + F.col("_end")
+
+    def at(rank):
+        return F.max(F.when((end - F.col("_c") <= rank) & (rank < end), F.col("_v")))
+
+    places = [(F.col("_n") - 1) * F.lit(float(q)) for q in qs]
+    found = ranked.groupBy(*groups).agg(
+        F.max("_n").alias("n"), *(at(F.floor(p)).alias(f"_lo{i}") for i, p in enumerate(places)),
+        *(at(F.ceil(p)).alias(f"_hi{i}") for i, p in enumerate(places)))
+    share = [(F.col("n") - 1) * F.lit(float(q)) - F.floor((F.col("n") - 1) * F.lit(float(q))) for q in qs]
+    return found.select(*groups, F.col("n").cast("bigint").alias("n"), *(
+        (F.col(f"_lo{i}") + s * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(name)
+        for i, (s, name) in enumerate(zip(share, names))))
 
-    # Needed ranks: floor and ceiling of (n-1)*q for every q.
-    pos = F.array(*[(F.col("_n") - 1) * F.lit(float(q)) for q in qs])
-    wanted = pieces.select("_pid", *groups, "_c", "_first", "_offset", "_n",
-                           F.explode(F.array_distinct(F.flatten(F.transform(
-                               pos, lambda p: F.array(F.floor(p), F.ceil(p)))))).alias("_rank"))
-    wanted = wanted.filter((F.col("_rank") >= F.col("_offset")) & (F.col("_rank") < F.col("_offset") + F.col("_c")))
-    targets = wanted.select("_pid", *groups, "_rank", (F.col("_first") + F.col("_rank") - F.col("_offset"))
-                            .alias("_li"))
 
-    picked = ranged.join(bounded_broadcast(targets), ["_pid", *groups, "_li"], "inner") \
-        .groupBy(*groups).agg(F.map_from_entries(F.collect_list(F.struct(F.col("_rank").cast("long"), "_v")))
-                              .alias("_at"))
-    sizes = pieces.groupBy(*groups).agg(F.first("_n").alias("n"))
-    out = sizes.join(picked, groups, "inner")
-    cols = []
-    for q, name in zip(qs, names):
-        p = (F.col("n") - 1) * F.lit(float(q))
-        lo, hi = F.floor(p).cast("long"), F.ceil(p).cast("long")
-        v_lo, v_hi = F.element_at("_at", lo), F.element_at("_at", hi)
-        cols.append((v_lo + (p - lo) * (v_hi - v_lo)).alias(name))
-    return out.select(*groups, F.col("n").cast("bigint").alias("n"), *cols)
+def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, qs: Sequence[float],
+                    names: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Per group (non-null values only): n and one column per quantile in ``qs``, named ``names``."""
+    return counted_quantiles(value_counts(df, groups, value), groups, qs, names, partitions)

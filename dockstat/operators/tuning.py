@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from dockstat.operators.encode import FEATURES, LABEL
 from dockstat.operators.regression import linear_regression
 
+# Metrics of which a smaller value is better.
+ERROR_METRICS = ("mean_rmse",)
+
 STANDARD_GRID_VALUES = (0.0, 0.2, 0.4, 0.6, 0.8, 1.0)
 
 
@@ -101,9 +104,5 @@ def cross_validate(encoded: DataFrame, fold_col: str, folds: int, points: list[t
 
 
 def best_point(results: list[dict], metric: str = "mean_r2") -> dict:
-    """Highest metric; exact ties go to the earliest point in grid order."""
-    best = None
-    for r in results:
-        if best is None or r[metric] > best[metric]:
-            best = r
-    return best
+    """Best metric (lowest error, highest R2); exact ties go to the earliest point in grid order."""
+    return (min if metric in ERROR_METRICS else max)(results, key=lambda r: r[metric])

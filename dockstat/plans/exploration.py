@@ -15,11 +15,9 @@ from dockstat.functions.columns import abbreviate, add_products, decode, denorma
 from dockstat.operators import boxplot, profile
 from dockstat.operators.partitioning import working_set
 from dockstat.operators.quantiles import exact_quantiles
-from dockstat.plans.specs import CODE_OFFSETS
+from dockstat.plans.specs import CATEGORICALS, CODE_OFFSETS, WEATHER
 from dockstat.sources.tables import read_table
 
-CATEGORICALS = ("season", "yr", "mnth", "holiday", "weekday", "workingday", "weathersit")
-WEATHER = ("temp", "atemp", "hum", "windspeed")
 MEASURES = (*WEATHER, "cnt")
 
 # Divisors that normalized the weather measures: temp = C/41, atemp = felt C/50,
@@ -30,6 +28,8 @@ WEATHER_SCALES = {"temp_c": ("temp", 41.0), "atemp_c": ("atemp", 50.0), "hum_pct
 INTERACTION_TERMS = {"th": ("temp", "hum"), "tw": ("temp", "windspeed"), "hw": ("hum", "windspeed"),
                      "thw": ("temp", "hum", "windspeed")}
 
+DEMAND_TERMS = INTERACTION_TERMS | {"ahw": ("atemp", "hum", "windspeed")}
+
 # Readable labels of the daily codes.
 SEASON_LABELS = {1: "winter", 2: "spring", 3: "summer", 4: "autumn"}
 WEEKDAY_LABELS = {0: "Sunday", 1: "Monday", 2: "Tuesday", 3: "Wednesday", 4: "Thursday", 5: "Friday",
@@ -136,6 +136,15 @@ def interaction_profile_of(days: DataFrame) -> DataFrame:
     return quarts.join(moments, "term").select("term", "n", "mean", "stddev", "q1", "median", "q3", "corr_cnt")
 
 
+def interaction_demand_profile(spark: SparkSession, base_dir: str, bins: int = 10) -> DataFrame:
+    """Demand against each product of weather measures in equal-width bins; a constant term has one null bin."""
+    days = add_products(_days(spark, base_dir).select("cnt", *WEATHER), DEMAND_TERMS)
+    stacked = days.select("cnt", *DEMAND_TERMS).unpivot(["cnt"], list(DEMAND_TERMS), "term", "x")
+    y = F.col("cnt")
+    return profile.equal_width_bins(stacked, "term", "x", bins).groupBy("term", "bin").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(y).alias("mean_cnt"), F.min(y).alias("min_cnt"), F.max(y).alias("max_cnt"))
+
+
 def month_label_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three-letter month labels with frequencies, in the order a string-keyed grouping returns them."""
     label = abbreviate(decode(F.col("mnth"), MONTH_NAMES), 3)

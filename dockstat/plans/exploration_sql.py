@@ -131,3 +131,17 @@ SELECT instant, CAST(season - 1 AS DOUBLE) AS season, CAST(yr AS DOUBLE) AS yr,
        temp * hum AS th, temp * windspeed AS tw, hum * windspeed AS hw, temp * hum * windspeed AS thw
 FROM station_days
 """
+
+_DEMAND_TERMS = {"th": "temp * hum", "tw": "temp * windspeed", "hw": "hum * windspeed",
+                 "thw": "temp * hum * windspeed", "ahw": "atemp * hum * windspeed"}
+
+INTERACTION_DEMAND_PROFILE_SQL = """
+WITH lv AS ({long}),
+r AS (SELECT term, MIN(x) AS lo, MAX(x) AS hi FROM lv GROUP BY term),
+b AS (SELECT l.term, l.cnt,
+             CASE WHEN r.hi = r.lo THEN NULL
+                  ELSE LEAST(CAST(floor(10 * (l.x - r.lo) / (r.hi - r.lo)) AS INTEGER) + 1, 10) END AS bin
+      FROM lv l JOIN r ON l.term = r.term)
+SELECT term, bin, COUNT(*) AS n, AVG(cnt) AS mean_cnt, MIN(cnt) AS min_cnt, MAX(cnt) AS max_cnt FROM b GROUP BY term, bin
+""".format(long=" UNION ALL ".join(f"SELECT '{t}' AS term, {x} AS x, cnt FROM station_days WHERE {x} IS NOT NULL"
+                                   for t, x in _DEMAND_TERMS.items()))

@@ -3,9 +3,7 @@
 A feed is cut into arrival batches (by the date a record was delivered). Each
 job keeps a log of committed batches; running it again applies exactly the
 batches not yet committed, and applying a batch twice changes nothing. Pending
-batches are applied together in one Spark job by default (like an
-``availableNow`` trigger); ``batches_per_commit`` applies them in date order in
-groups instead.
+batches are applied in date order, ``batches_per_commit`` at a time.
 """
 
 from __future__ import annotations
@@ -20,6 +18,9 @@ from dockstat.sources.tables import read_table
 
 ARRIVAL = "_arrival"
 
+# Arrival days applied in one commit.
+BATCHES_PER_COMMIT = 250
+
 
 def arrival_day(ts: str) -> Column:
     return F.date_format(F.to_date(F.col(ts)), "yyyy-MM-dd")
@@ -47,19 +48,29 @@ def apply_feed(table: KeyedTable, feed: DataFrame, batch: Column, batches_per_co
             table.apply(tagged.filter(F.col(ARRIVAL).isin(ids)).drop(ARRIVAL), ids)
 
 
-def merge_trip_corrections(spark: SparkSession, base_dir: str, batches_per_commit: int | None = None) -> DataFrame:
-    """Upsert the trip feed, batch by arrival day, into a current-trips table, compact it, return its rows."""
+def merge_trip_corrections(spark: SparkSession, base_dir: str, run_id: str | None = None,
+                           batches_per_commit: int = BATCHES_PER_COMMIT) -> DataFrame:
+    """Upsert the trip feed, batch by arrival day, into a current-trips table, compact it, return its rows.
+
+    ``run_id`` names the job's folder: calling again with the same id continues a stopped run with the
+    batches that are not yet committed. Without one, every call starts anew.
+    """
     trips = read_table(spark, base_dir, "trips")
-    table = KeyedTable(spark, job_folder(spark, "merge_trip_corrections"), ["trip_id"], ["recorded_at"])
+    table = KeyedTable(spark, job_folder(spark, "merge_trip_corrections", run_id), ["trip_id"], ["recorded_at"])
     apply_feed(table, trips, arrival_day("recorded_at"), batches_per_commit)
     table.compact()
     return table.current().select(*trips.columns)
 
 
-def upsert_weather_readings(spark: SparkSession, base_dir: str, batches_per_commit: int | None = None) -> DataFrame:
-    """Upsert sensor readings, batch by arrival day, into a table with one reading per station and time."""
+def upsert_weather_readings(spark: SparkSession, base_dir: str, run_id: str | None = None,
+                            batches_per_commit: int = BATCHES_PER_COMMIT) -> DataFrame:
+    """Upsert sensor readings, batch by arrival day, into a table with one reading per station and time.
+
+    ``run_id`` names the job's folder: calling again with the same id continues a stopped run with the
+    batches that are not yet committed. Without one, every call starts anew.
+    """
     obs = read_table(spark, base_dir, "weather_obs")
-    table = KeyedTable(spark, job_folder(spark, "upsert_weather_readings"), ["station_id", "observed_at"],
+    table = KeyedTable(spark, job_folder(spark, "upsert_weather_readings", run_id), ["station_id", "observed_at"],
                        ["received_at", "obs_id"])
     apply_feed(table, obs, arrival_day("received_at"), batches_per_commit)
     table.compact()
@@ -110,16 +121,20 @@ class DailyDemandMerge:
             F.count(F.when(rider() == "casual", 1)).alias("casual"),
             F.count(F.when(rider() == "registered", 1)).alias("registered"),
             F.count(F.lit(1)).alias("cnt"))
-        (daily.repartition("dteday").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (daily.hint("rebalance", "dteday").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dteday").parquet(self.daily_path))
 
     def table(self) -> DataFrame:
         return self.spark.read.parquet(self.daily_path).select("station_id", "dteday", "casual", "registered", "cnt")
 
 
-def incremental_daily_demand_merge(spark: SparkSession, base_dir: str,
-                                   batches_per_commit: int | None = None) -> DataFrame:
-    """Daily demand per start station and date, kept current by merging arrival batches of trips."""
-    merge = DailyDemandMerge(spark, job_folder(spark, "incremental_daily_demand_merge"))
+def incremental_daily_demand_merge(spark: SparkSession, base_dir: str, run_id: str | None = None,
+                                   batches_per_commit: int = BATCHES_PER_COMMIT) -> DataFrame:
+    """Daily demand per start station and date, kept current by merging arrival batches of trips.
+
+    ``run_id`` names the job's folder: calling again with the same id continues a stopped run with the
+    batches that are not yet committed. Without one, every call starts anew.
+    """
+    merge = DailyDemandMerge(spark, job_folder(spark, "incremental_daily_demand_merge", run_id))
     merge.apply(read_table(spark, base_dir, "trips"), batches_per_commit)
     return merge.table()

@@ -32,5 +32,9 @@ REDUCED_SPEC = FeatureSpec(label="cnt", categoricals=("yr", "mnth", "workingday"
                            numerics=("atemp", "hum", "windspeed"),
                            products=(("thw", ("atemp", "hum", "windspeed")),), offsets=CODE_OFFSETS)
 
+# The same for hourly demand.
+HOURLY_REDUCED_SPEC = FeatureSpec(label="cnt", categoricals=("yr", "mnth", "hr", "workingday", "weathersit"),
+                                  numerics=REDUCED_SPEC.numerics, products=REDUCED_SPEC.products, offsets=CODE_OFFSETS)
+
 # Feature sets set side by side by the comparison and experiment jobs.
 RUN_SPECS = {"all": ALL_SPEC, "base": BASE_SPEC, "final": FINAL_SPEC, "reduced": REDUCED_SPEC}

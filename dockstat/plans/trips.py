@@ -15,6 +15,7 @@ from dockstat.operators import boxplot
 from dockstat.operators.dedup import latest_per_key
 from dockstat.operators.joins import bounded_broadcast
 from dockstat.operators.partitioning import working_set
+from dockstat.operators.quantiles import exact_quantiles
 from dockstat.operators.rollup import RIDER_TYPES, demand_counts, rider, system_holidays, with_holiday_flag
 from dockstat.session import job_folder
 from dockstat.sources.sinks import write_partitioned
@@ -113,10 +114,12 @@ def validate_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     Writes trips breaking no rule to a clean table and the others, with their
     reasons, to a quarantine table under a fresh run folder.
     """
-    checked = trip_rule_violations(_current(spark, base_dir), read_table(spark, base_dir, "stations"))
+    checked = working_set(trip_rule_violations(_current(spark, base_dir), read_table(spark, base_dir, "stations")),
+                          spread_rows=False)
     out = job_folder(spark, "validate_trips")
     checked.filter(F.size("reasons") == 0).drop("reasons").write.mode("errorifexists").parquet(f"{out}/clean")
     checked.filter(F.size("reasons") > 0).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    checked.unpersist()
     quarantined = spark.read.parquet(f"{out}/quarantine")
     return quarantined.select("trip_id", F.explode("reasons").alias("reason"))
 
@@ -136,11 +139,24 @@ def trip_duration_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def trip_duration_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trips whose duration lies strictly beyond their system's box-plot fences."""
-    trips = _with_duration(spark, base_dir, ["system_id"]).select("trip_id", "system_id", "duration_s")
+    trips = working_set(_with_duration(spark, base_dir, ["system_id"]).select("trip_id", "system_id", "duration_s"),
+                        spread_rows=False)
     return boxplot.box_outliers(trips, ["system_id"], "duration_s") \
         .select("trip_id", "system_id", "duration_s", "side", "fence")
 
 
+def origin_destination_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips, share of the start station's trips and median duration per pair of start and end station."""
+    trips = working_set(_current(spark, base_dir, ["start_station", "end_station", "duration_s"]).filter(
+        F.col("start_station").isNotNull() & F.col("end_station").isNotNull()), spread_rows=False)
+    ends = ["start_station", "end_station"]
+    flows = trips.groupBy(*ends).agg(F.count(F.lit(1)).alias("trips"))
+    starts = flows.groupBy("start_station").agg(F.sum("trips").alias("_all"))
+    medians = exact_quantiles(trips, ends, "duration_s", (0.5,), ("median_duration_s",)).drop("n")
+    return flows.join(starts, "start_station").join(medians, ends, "left").select(
+        *ends, "trips", (F.col("trips") / F.col("_all")).alias("share"), "median_duration_s")
+
+
 def approx_duration_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of trip duration per start station.
 

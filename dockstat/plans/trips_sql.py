@@ -99,3 +99,10 @@ SELECT start_station AS station_id, window_start, window_end, COUNT(DISTINCT tri
 FROM r WHERE recorded_at <= window_end + INTERVAL 2 DAY
 GROUP BY 1, 2, 3
 """
+
+ORIGIN_DESTINATION_FLOWS_SQL = f"""
+WITH {CURRENT_TRIPS}
+SELECT start_station, end_station, COUNT(*) AS trips,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY start_station) AS share, median(duration_s) AS median_duration_s
+FROM ct WHERE start_station IS NOT NULL AND end_station IS NOT NULL GROUP BY start_station, end_station
+"""

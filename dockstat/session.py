@@ -8,16 +8,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app: str = "dockstat", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app: str = "dockstat", shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None, driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with adaptive execution on and the web UI off.
 
-    On a cluster leave ``master`` to the launcher and size ``shuffle_partitions``
-    to the data; AQE coalesces small partitions and splits skewed ones at run time.
+    ``master`` and ``shuffle_partitions`` are set only when given; otherwise the launcher's or the
+    cluster's own settings hold. AQE coalesces small partitions and splits skewed ones at run time.
     """
     builder = (
-        SparkSession.builder.master(master).appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -26,6 +25,10 @@ def build_session(master: str = "local[*]", app: str = "dockstat", shuffle_parti
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
     if checkpoint_dir:

@@ -94,7 +94,7 @@ class KeyedTable:
         tagged = rows.withColumn(BATCH, F.lit(commit_id(batch_ids)))
         parts = [*self.partition_by, BATCH]
         if self.partition_by:
-            tagged = tagged.repartition(*self.partition_by)
+            tagged = tagged.hint("rebalance", *self.partition_by)
         (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.data_path))
 
@@ -162,7 +162,7 @@ class KeyedTable:
         seq = 0 if snap is None else snap[0] + 1
         rows = self.current()
         if self.partition_by:
-            rows = rows.repartition(*self.partition_by)
+            rows = rows.hint("rebalance", *self.partition_by)
         rows.write.mode("overwrite").parquet(f"{self.snapshot_path}/seq={seq}")
         manifest = self.spark.createDataFrame([(seq, c) for c in sorted(commits)], "seq long, commit_id string")
         manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.manifest_path}/snap={seq}")

@@ -14,10 +14,10 @@ def write_headerless_csv(df: DataFrame, path: str) -> None:
 def write_partitioned(df: DataFrame, path: str, partition_col: str, mode: str = "errorifexists") -> None:
     """Write a Parquet table partitioned by ``partition_col``.
 
-    Rows are first hash-partitioned on the partition column so that each output
-    partition folder is written by few tasks instead of every task.
+    Rows are first brought together by the partition column, so that each output folder is
+    written by few tasks; adaptive execution splits a folder that is too large for one.
     """
-    (df.repartition(partition_col).write.mode(mode).partitionBy(partition_col).parquet(path))
+    (df.hint("rebalance", partition_col).write.mode(mode).partitionBy(partition_col).parquet(path))
 
 
 def save_model(model: PipelineModel, path: str) -> None:

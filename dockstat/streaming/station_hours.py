@@ -25,6 +25,7 @@ from dockstat.sources.keyed_table import KeyedTable
 from dockstat.sources.tables import read_table_stream
 
 WINDOW = "1 hour"
+FILES_PER_BATCH = 64
 LATENESS = "2 days"
 WATERMARK_DELAY = "2 days 1 hour"
 
@@ -69,8 +70,13 @@ def run_hour_counts(spark: SparkSession, feed: DataFrame, work_dir: str) -> Keye
     return table
 
 
-def stream_station_hour_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Final per-(station, hour window) trip counts after streaming the whole trip feed."""
-    feed = read_table_stream(spark, base_dir, "trips")
-    table = run_hour_counts(spark, feed, job_folder(spark, "stream_station_hour_counts"))
+def stream_station_hour_counts(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
+    """Final per-(station, hour window) trip counts after streaming the whole trip feed.
+
+    Files must land in arrival order; a limited number goes into each micro-batch, so that the
+    watermark advances and old state is dropped. ``run_id`` names the job's folder: calling again with
+    the same id resumes from its checkpoint. Without one, every call starts anew.
+    """
+    feed = read_table_stream(spark, base_dir, "trips", FILES_PER_BATCH)
+    table = run_hour_counts(spark, feed, job_folder(spark, "stream_station_hour_counts", run_id))
     return table.current(["station_id", "window_start", "window_end", "trips"])

@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same, duck
 
-PLAN_MODULES = ("exploration", "exports", "trips", "stations", "hourly", "daily_model")
+PLAN_MODULES = ("exploration", "exports", "trips", "stations", "hourly", "daily_model", "system_model")
 
 
 def _cases():
