@@ -84,7 +84,8 @@ def mix(rows: DataFrame) -> DataFrame:
     inside = Window.partitionBy("source", "_slice").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_within", F.coalesce(F.sum("_size").over(inside), F.lit(0)))
     rows = rows.join(plan, F.col("source").eqNullSafe(F.col("_plan_source")) & (F.col("_slice") == F.col("_plan_slice")))
-    passes = F.coalesce(F.floor(F.col("_target") / F.col("_source_size")), F.lit(0))
+    # A source without any words has nothing to pass over.
+    passes = F.coalesce(F.floor(F.try_divide(F.col("_target"), F.col("_source_size"))), F.lit(0))
     rest = F.floor("_target") - passes * F.col("_source_size") - F.col("_before") - F.col("_within")
     taken = passes * F.col("_size") + F.greatest(F.lit(0), F.least(F.col("_size"), rest))
     return rows.withColumn("_taken", taken.cast("long")).drop(

@@ -130,3 +130,12 @@ def test_mix_meets_targets(spark):
     drawn = mixing.mixed_documents(table)
     assert drawn.columns == [*table.columns, "taken"]
     assert mixing.mix_report(table.limit(0)).count() == 0
+
+
+def test_mix_takes_nothing_of_a_source_without_words(spark):
+    table = documents(spark, [(0, "one two three four", "a"), (1, None, "b"), (2, "", "b"), (3, " ", "b"), (4, "five six", "c")])
+    found = {r.doc_id: (r.size, r.source_size, r.target, r.taken) for r in mixing.mix_report(table).collect()}
+    assert {k: found[k] for k in (1, 2, 3)} == dict.fromkeys((1, 2, 3), (0, 0, 0.0, 0))
+    assert (found[0][3], found[4][3]) == (5, 3)  # the whole parts of 5.4 and 3.6
+    assert sorted(r.doc_id for r in mixing.mixed_documents(table).collect()) == [0, 4]
+    assert [r.taken for r in mixing.mix_report(table.where("source = 'b'")).collect()] == [0, 0, 0]
