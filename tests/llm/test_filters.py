@@ -1,6 +1,7 @@
 """Contamination, secrets, licences, classifiers and mixing on small tables. All texts are made up for the tests."""
 
 import random
+import textwrap
 from collections import Counter, defaultdict
 
 import pytest
@@ -62,6 +63,19 @@ def test_licence_notices(spark):
     assert sorted((r.doc_id, r.place, r.licence, r.likeness) for r in found) == [(0, 1, "MIT", 1.0), (1, 1, "Apache-2.0", 1.0)]
 
 
+def test_licence_texts_in_any_line_wrap_go_to_the_closest_licence(spark):
+    texts = [(name, text) for name, own in licences.TEMPLATES.items() for text in own]
+    texts += [("MIT", licences.full_text("MIT").replace("<year> <copyright holders>", "2020 Some Person and others"))]
+    rows = []
+    for name, text in texts:
+        lines = textwrap.fill(" ".join(text.split()), 70).split("\n")
+        rows += [(name, "int a;\n" + "\n".join(f" * {line}" for line in lines) + "\nint b;"), (name, " ".join(lines))]
+    table = spark.createDataFrame(rows, "doc_id string, text string")
+    found = licences.licence_notices(table).collect()
+    assert Counter(r.licence for r in found) == Counter(name for name, _ in rows)
+    assert all(r.doc_id == r.licence and r.likeness > 0.95 and not {"int a;", "int b;"} & set(r.notice.split("\n")) for r in found)
+
+
 @pytest.mark.parametrize("template", [t for texts in licences.TEMPLATES.values() for t in texts])
 def test_every_template_keeps_words_to_search_for(template):
     own = template.lower().replace(",", "").rstrip(".").split()
