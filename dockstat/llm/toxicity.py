@@ -53,8 +53,9 @@ def _dictionary(passages: list[list[str]], size: int) -> bytes:
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    # All words begin with the same two spaces; a short search would give up before it comes to the right one.
     options = zstandard.ZstdCompressionParameters.from_level(
-        LEVEL, source_size=4 * LONGEST_WINDOW, dict_size=len(dictionary),
+        LEVEL, source_size=4 * LONGEST_WINDOW, dict_size=len(dictionary), search_log=16, chain_log=17, hash_log=17,
         write_checksum=False, write_content_size=False, write_dict_id=False)
     return zstandard.ZstdCompressor(compression_params=options, dict_data=zstandard.ZstdCompressionDict(
         dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
@@ -137,8 +138,9 @@ def fit(texts: list[str], labels: Iterable[int]) -> CompressionDistance:
     telling = _telling_words(words, toxic)
     passages = [[w for w in own if w in telling] for own, label in zip(words, toxic) if label]
     ordinary = [own[k: k + 40] for own, label in zip(words, toxic) if not label for k in range(0, min(len(own), 2000), 40)]
-    model = CompressionDistance(_dictionary([p[:60] for p in passages if p] * 4, TOXIC_DICTIONARY),
-                                _dictionary(ordinary, ORDINARY_DICTIONARY))
+    # Training keeps common passages and loses rarer words, so every telling word is added whole.
+    marked = _dictionary([p[:60] for p in passages if p] * 4, TOXIC_DICTIONARY) + (_wide(sorted(telling)) if telling else b"")
+    model = CompressionDistance(marked, _dictionary(ordinary, ORDINARY_DICTIONARY))
     lengths = {w: model.lengths(w) for w in {w for own in words for w in own}}
     pairs = [np.array([lengths[w] for w in own] or [(99, 0)]) for own in words]
     sizes, best = np.array([len(own) for own in words]), None

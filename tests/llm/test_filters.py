@@ -109,6 +109,17 @@ def test_classifiers_on_held_out_rows(spark, job, column, most):
     assert job(table.limit(0), labels).count() == 0
 
 
+def test_every_telling_word_counts_as_toxic():
+    draw, marked = random.Random(9), [f"zz{w}" for w in words(8, 80)]
+    texts = [" ".join([*words(k, 60), *(draw.sample(marked, 3) if k % 3 == 0 else [])]) for k in range(900)]
+    labels = [int(k % 3 == 0) for k in range(900)]
+    model = toxicity.fit(texts, labels)
+    seen = Counter(w for text in texts for w in text.split())
+    # A word in fewer than six texts may be there by chance.
+    assert [w for w in marked if seen[w] >= 6 and not model.is_toxic(w)] == []
+    assert sum((model.score(t) >= toxicity.TOXIC_AT) == label for t, label in zip(texts, labels)) >= 890
+
+
 def test_filter_keeps_clean_documents_and_columns(spark):
     table, labels = labelled(spark, "toxic")
     kept = toxicity.without_toxic(table, labels)
