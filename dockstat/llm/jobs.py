@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockstat.llm import contamination, copies, licences, lines, mixing, near_copies, quality, repeats, secrets, toxicity
+from dockstat.llm import (alignment, contamination, copies, licences, lines, mixing, near_copies, phrases, quality, repeats,
+                          secrets, tokens, toxicity)
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -59,3 +60,18 @@ def licence_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 def shared_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the lines that many documents share."""
     return lines.line_report(_table(spark, base_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many tokens every document has."""
+    return tokens.token_counts(_table(spark, base_dir, "documents"))
+
+
+def collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, base_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return alignment.token_alignment(_table(spark, base_dir, "documents"))
