@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
-from dockstat.llm.stretches import stretches
+from dockstat.llm.stretches import parts, stretches
 from dockstat.llm.words import blocks
 from dockstat.llm.work import saved
 
@@ -103,6 +103,11 @@ def _without_prefix(model: str) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_proto=parts.SerializeToString())
 
 
+def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids, and how many each text has."""
+    return np.fromiter(chain.from_iterable(ids), np.int64), np.fromiter(map(len, ids), np.int64, len(ids))
+
+
 class Tokenizers:
     """The two tokenizers: ``a`` a byte-level file, ``b`` a sentence piece model. Both read a text with a space before it."""
 
@@ -121,15 +126,19 @@ class Tokenizers:
         self.cut_before = b"" if any("▁" in p.lstrip("▁") for p in pieces) else (
             b" " if any("\n" in p for p in pieces) else b" \n")
 
+    def _ids_a(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.a.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _ids_b(self, texts: list[str]) -> list[list[int]]:
+        return self.b.encode(texts, num_threads=1)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, Encoded, Encoded]:
         """Which texts both tokenizers give back byte for byte, and both token sequences of these."""
-        known, good = texts.to_pylist(), np.ones(len(texts), bool)
-        found = ([x.ids for x in self.a.encode_batch_fast(known, add_special_tokens=False)],
-                 self.b.encode(known, num_threads=1) if known else [])
         data, offsets = _joined(texts)
-        sides = []
-        for ids, tokens in zip(found, (self.a_bytes, self.b_bytes)):
-            flat, counts = np.fromiter(chain.from_iterable(ids), np.int64), np.fromiter(map(len, ids), np.int64, len(ids))
+        good, sides = np.ones(len(texts), bool), []
+        for encode, tokens in ((self._ids_a, self.a_bytes), (self._ids_b, self.b_bytes)):
+            encoded = [_flat([]), *(_flat(encode(part.to_pylist())) for part in parts(texts))]
+            flat, counts = map(np.concatenate, zip(*encoded))
             own, ends = _joined(tokens.take(pa.array(flat)))
             bounds = ends[np.concatenate([[0], np.cumsum(counts)])]
             if not np.array_equal(own, data):

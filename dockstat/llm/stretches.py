@@ -10,6 +10,8 @@ stretches need to be encoded only once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -17,6 +19,8 @@ BLANKS = b" \t\n"
 
 
 LINE_FEED = 10
+#: Stretches encoded at a time. What a tokenizer returns takes many times the room of the ids in it.
+AT_ONCE = 1 << 15
 
 
 def _stable(data: np.ndarray, before: bytes) -> np.ndarray:
@@ -50,3 +54,9 @@ def stretches(data: np.ndarray, offsets: np.ndarray, before: bytes = BLANKS) ->
     ends = np.append(starts, len(data)).astype(np.int64)
     found = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data)))
     return found, np.searchsorted(starts, offsets)
+
+
+def parts(found: pa.Array) -> Iterator[pa.Array]:
+    """``found`` in slices of ``AT_ONCE``."""
+    for at in range(0, len(found), AT_ONCE):
+        yield found.slice(at, AT_ONCE)

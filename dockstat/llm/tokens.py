@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from dockstat.llm.stretches import BLANKS, stretches
+from dockstat.llm.stretches import BLANKS, parts, stretches
 from dockstat.llm.words import blocks, text_buffer
 from dockstat.llm.work import saved
 
@@ -42,8 +42,9 @@ def count_tokens(texts: pa.Array, tokenizer: Tokenizer) -> np.ndarray:
         own = offsets[row: end + 1]
         found, first = stretches(data[own[0]: own[-1]], own - own[0])
         coded = found.dictionary_encode()
-        encoded = tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        sizes = np.concatenate([np.zeros(0, np.int64), *(
+            [len(e) for e in tokenizer.encode_batch_fast(part.to_pylist(), add_special_tokens=False)]
+            for part in parts(coded.dictionary))])
         sums = np.concatenate([[0], np.cumsum(sizes[coded.indices.to_numpy()])])
         counts.append(sums[first[1:]] - sums[first[:-1]])
     return np.concatenate([np.zeros(0, np.int64), *counts])
