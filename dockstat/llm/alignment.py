@@ -33,7 +33,7 @@ from dockstat.llm.work import saved
 
 RANGE, COMPOSED = 1 << 18, 8
 #: Bytes of text whose stretches are encoded together, and for which rows are put together at a time.
-BATCH, BLOCK = 1 << 25, 1 << 22
+BATCH, BLOCK = 1 << 23, 1 << 21
 COMMON_PAIRS = 2_000_000
 B_BITS = 32
 
