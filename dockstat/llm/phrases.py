@@ -4,27 +4,33 @@ A shard is a bounded amount of text of one language, as a sequence of word ids w
 pieces. Two indexes of it, one of the sequence and one of the reversed sequence, each hold which
 word precedes every position in sorted order (Burrows and Wheeler, 1994; Lam and others, 2009). A
 phrase is an interval in both, and all its extensions by a word on either side follow from
-the words found in one of the intervals. Sorting stops at the length of the longest phrase. Counts of
-all shards are then summed by Spark.
+the words found in one of the intervals. Sorting stops at the length of the longest phrase. Spark sums the
+counts of all shards.
+
+Most longer phrases occur once. One can be frequent only if every pair of words in it is, so pairs are
+counted first. The frequent ones are marked in a table of bits of fixed size, which all shards read to extend
+no others. Two pairs may share a bit; this only leaves a few phrases more to count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockstat.llm.words import LOWER, text_buffer, word_spans
+from dockstat.llm.words import LOWER, blocks, text_buffer, word_hashes, word_spans
 from dockstat.llm.work import saved
 
 MOST_WORDS, LEAST_COUNT, ABSORBED_PERCENT, LISTED = 3, 10, 50, 2000
 SCORE_UNIT = 1_000_000
-SHARD_WORDS = 1 << 21
+SHARD_WORDS, BLOCK = 1 << 20, 1 << 22
+PAIR_BITS = 27
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 NO_LANGUAGE = "und"
 
@@ -55,6 +61,9 @@ class Phrases(NamedTuple):
     right: np.ndarray
     count: np.ndarray
 
+    def only(self, wanted: np.ndarray) -> Phrases:
+        return Phrases(*(column[wanted] for column in self))
+
 
 class PhraseIndex:
     """Both directions of a circular sequence of word ids from 1 on; 0 separates pieces."""
@@ -102,12 +111,23 @@ class PhraseIndex:
             return Phrases(np.hstack([new, words]), near, far, count)
         return Phrases(np.hstack([words, new]), far, near, count)
 
-    def phrases(self, most_words: int = MOST_WORDS) -> Iterator[Phrases]:
-        """All phrases of 1 to ``most_words`` words, by length, extended to the right and to the left in turn."""
+    def phrases(self, most_words: int = MOST_WORDS,
+                frequent: Callable[[np.ndarray], np.ndarray] | None = None) -> Iterator[Phrases]:
+        """All phrases of 1 to ``most_words`` words, by length, extended to the right and to the left in turn.
+
+        ``frequent`` tells of rows of two word ids whether they may be part of longer phrases.
+        """
         found = self.single_words()
         yield found
+        pairs = np.zeros(0, np.int64)
         for length in range(2, most_words + 1):
-            found = self.extended(found, leftwards=length % 2 == 1)
+            leftwards = length % 2 == 1
+            found = self.extended(found, leftwards)
+            if frequent and length == 2:
+                found = found.only(frequent(found.words))
+                pairs = found.words @ [self.symbols, 1]
+            elif frequent:
+                found = found.only(np.isin((found.words[:, :2] if leftwards else found.words[:, -2:]) @ [self.symbols, 1], pairs))
             yield found
 
 
@@ -116,10 +136,9 @@ def word_sequence(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.n
     starts, ends, first = word_spans(data, offsets, _ENDS_WORD)
     if not len(starts):
         return pa.array([], pa.large_string()), np.zeros(0, bool)
-    inside = np.diff(np.concatenate([[0], np.cumsum(~_ENDS_WORD[data])])[np.stack([starts, ends])], axis=0)[0]
-    bounds = np.concatenate([[0], np.cumsum(inside)])
+    bounds = np.concatenate([[0], np.cumsum(ends - starts)])
     words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data[~_ENDS_WORD[data]]))
-    breaks = np.concatenate([[0], np.cumsum(_ENDS_PIECE[data])])[starts]
+    breaks = np.searchsorted(np.flatnonzero(_ENDS_PIECE[data]), starts)
     new = np.diff(breaks, prepend=-1) > 0
     new[first[:-1][first[:-1] < len(starts)]] = True
     return words, new
@@ -138,62 +157,114 @@ class _Shard:
         self.new.append(new)
         self.size += len(words)
 
-    def counted(self, most_words: int) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
-        """words in the phrase, phrases, counts. The number of all words comes first, as a phrase without words."""
-        yield 0, pa.array([""], pa.large_string()), np.array([self.size])
-        coded = pa.concat_arrays(self.words).dictionary_encode()
-        new = np.concatenate(self.new)
+    def index(self, most_words: int) -> tuple[pa.Array, PhraseIndex]:
+        """The different words, and an index of their places (from 1 on) in the shard."""
+        coded, new = pa.concat_arrays(self.words).dictionary_encode(), np.concatenate(self.new)
         ids = np.zeros(len(new) + int(new.sum()), np.int64)
         ids[np.arange(len(new)) + np.cumsum(new)] = coded.indices.to_numpy() + 1
-        space = pa.scalar(" ", pa.large_string())
-        for found in PhraseIndex(ids, most_words).phrases(most_words):
-            parts = [coded.dictionary.take(pa.array(column - 1)) for column in found.words.T]
-            yield len(parts), pc.binary_join_element_wise(*parts, space) if len(parts) > 1 else parts[0], found.count
+        return coded.dictionary, PhraseIndex(ids, most_words)
 
 
-def phrase_counts(documents: DataFrame, most_words: int = MOST_WORDS, least_count: int = LEAST_COUNT,
-                  shard_words: int = SHARD_WORDS) -> DataFrame:
-    """lang, words, phrase, f: phrases of up to ``most_words`` words found ``least_count`` times or more, per language.
+def _joined(known: pa.Array, ids: np.ndarray) -> pa.Array:
+    """Rows of word ids as phrases."""
+    parts = [known.take(pa.array(column - 1)) for column in ids.T]
+    return pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())) if len(parts) > 1 else parts[0]
 
-    The row of each language with no words and an empty phrase holds the number of all its words.
-    """
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(lang: str) -> Iterator[pa.RecordBatch]:
-            for length, phrases, counts in shards.pop(lang).counted(most_words):
-                for at in range(0, len(phrases), 1 << 16):
-                    part, f = phrases.slice(at, 1 << 16).cast(pa.string()), pa.array(counts[at: at + (1 << 16)])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(lang, len(f)), pa.repeat(pa.scalar(length, pa.int32()), len(f)), part, f],
-                        ["lang", "words", "phrase", "f"])
 
-        shards: dict[str, _Shard] = {}
-        for batch in batches:
-            for lang in batch["lang"].unique().to_pylist():
-                data, offsets = text_buffer(batch["text"].filter(pc.equal(batch["lang"], lang)))
-                words, new = word_sequence(LOWER[data], offsets)
-                # A shard may end wherever a piece does.
+def _places(phrases: pa.Array, bits: int = PAIR_BITS) -> np.ndarray:
+    """The place of each phrase in a table of 2**bits bits."""
+    data, offsets = text_buffer(phrases)
+    return (word_hashes(data, offsets[:-1], offsets[1:]) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def _counts_of_shard(shard: _Shard, most_words: int, pairs: np.ndarray | None) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
+    """words in the phrase, phrases, counts: up to two words, or with the table ``pairs`` of frequent pairs the longer ones."""
+    if pairs is None:
+        yield 0, pa.array([""], pa.large_string()), np.array([shard.size])
+        known, index = shard.index(2)
+        for found in index.phrases(2):
+            yield found.words.shape[1], _joined(known, found.words), found.count
+        return
+
+    def frequent(ids: np.ndarray) -> np.ndarray:
+        at = _places(_joined(known, ids))
+        return (pairs[at >> 6] >> (at & 63) & 1).astype(bool)
+
+    known, index = shard.index(most_words)
+    for found in index.phrases(most_words, frequent):
+        if found.words.shape[1] > 2:
+            yield found.words.shape[1], _joined(known, found.words), found.count
+
+
+def _shards(batches: Iterable[pa.RecordBatch], shard_words: int) -> Iterator[tuple[str, _Shard]]:
+    """Full shards with their languages. A shard may end wherever a piece of text does."""
+    shards: dict[str, _Shard] = {}
+    for batch in batches:
+        for lang in batch["lang"].unique().to_pylist():
+            data, offsets = text_buffer(batch["text"].filter(pc.equal(batch["lang"], lang)))
+            for low, high in blocks(offsets, BLOCK):
+                own = offsets[low: high + 1]
+                words, new = word_sequence(LOWER[data[own[0]: own[-1]]], own - own[0])
                 cuts, at = np.append(np.flatnonzero(new), len(new)), 0
                 while at < len(new):
                     shard = shards.setdefault(lang, _Shard())
-                    room = max(1, shard_words - shard.size)
-                    end = max(int(cuts[np.searchsorted(cuts, at + room, "right") - 1]),
-                              int(cuts[np.searchsorted(cuts, at, "right")]))
+                    # As many pieces as there is room for, and at least one.
+                    least, most = np.searchsorted(cuts, [at, at + shard_words - shard.size], "right")
+                    end = int(cuts[max(least, most - 1)])
                     shard.add(words.slice(at, end - at), new[at:end])
                     at = end
                     if shard.size >= shard_words or at < len(new):
-                        yield from rows(lang)
-                # Many languages share the room of a shard.
-                while sum(s.size for s in shards.values()) > 2 * shard_words:
-                    yield from rows(max(shards, key=lambda k: shards[k].size))
-        for lang in list(shards):
-            yield from rows(lang)
+                        yield lang, shards.pop(lang)
+        # Many languages share the room of two shards.
+        while sum(s.size for s in shards.values()) > 2 * shard_words:
+            lang = max(shards, key=lambda k: shards[k].size)
+            yield lang, shards.pop(lang)
+    yield from shards.items()
+
+
+def _summed(rows: DataFrame, most_words: int, least_count: int, shard_words: int, pairs: Broadcast | None) -> DataFrame:
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, shard in _shards(batches, shard_words):
+            for length, phrases, counts in _counts_of_shard(shard, most_words, pairs and pairs.value):
+                for at in range(0, len(phrases), 1 << 16):
+                    part, f = phrases.slice(at, 1 << 16).cast(pa.string()), pa.array(counts[at: at + (1 << 16)])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.repeat(lang, len(f)), pa.repeat(pa.scalar(length, pa.int32()), len(f)), part, f],
+                        ["lang", "words", "phrase", "f"])
 
-    rows = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
     counts = rows.mapInArrow(count, "lang string, words int, phrase string, f long")
     return counts.groupBy("lang", "words", "phrase").agg(F.sum("f").alias("f")).where(
         (F.col("f") >= least_count) | (F.col("words") == 0))
 
 
+def _pair_table(pairs: DataFrame) -> np.ndarray:
+    """2**PAIR_BITS bits, 64 to a number, with those of the given phrases set. Its size does not depend on the data."""
+    def places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_places(batch["phrase"]))], ["place"])
+
+    at = pairs.select("phrase").mapInArrow(places, "place long")
+    bit = F.expr("shiftleft(1L, CAST(place & 63 AS INT))")
+    found = at.groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    table = np.zeros(1 << PAIR_BITS - 6, np.int64)
+    table[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    return table
+
+
+def phrase_counts(documents: DataFrame, most_words: int = MOST_WORDS, least_count: int = LEAST_COUNT,
+                  shard_words: int = SHARD_WORDS) -> DataFrame:
+    """lang, words, phrase, f: phrases of up to ``most_words`` words found ``least_count`` times or more, per language.
+
+    The row of each language with no words and an empty phrase holds the number of all its words.
+    """
+    rows = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
+    short = saved(_summed(rows, most_words, least_count, shard_words, None), "short-phrases")
+    if most_words < 3:
+        return short
+    pairs = rows.sparkSession.sparkContext.broadcast(_pair_table(short.where("words = 2")))
+    return short.union(saved(_summed(rows, most_words, least_count, shard_words, pairs), "long-phrases"))
+
+
 def _exact(column: str) -> Column:
     return F.col(column).cast("decimal(15,0)")
 
@@ -217,7 +288,7 @@ def collocations(documents: DataFrame, most_words: int = MOST_WORDS, least_count
     by score, a, then phrase. Repeated rows count again, null and empty texts hold no words, an empty table gives an
     empty result, and other columns are ignored.
     """
-    counts = saved(phrase_counts(documents, most_words, least_count), "phrase-counts")
+    counts = phrase_counts(documents, most_words, least_count)
     phrases = counts.where("words >= 2").withColumnRenamed("f", "a")
     known = counts.where("words >= 1").select("lang", F.col("phrase").alias("part"), "f")
 
