@@ -196,25 +196,31 @@ def _counts_of_shard(shard: _Shard, most_words: int, pairs: np.ndarray | None) -
             yield found.words.shape[1], _joined(known, found.words), found.count
 
 
+def _blocks_of_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, about ``BLOCK`` bytes of text at a time."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        for low, high in blocks(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), BLOCK):
+            yield batch.slice(low, high - low)
+
+
 def _shards(batches: Iterable[pa.RecordBatch], shard_words: int) -> Iterator[tuple[str, _Shard]]:
     """Full shards with their languages. A shard may end wherever a piece of text does."""
     shards: dict[str, _Shard] = {}
-    for batch in batches:
-        for lang in batch["lang"].unique().to_pylist():
-            data, offsets = text_buffer(batch["text"].filter(pc.equal(batch["lang"], lang)))
-            for low, high in blocks(offsets, BLOCK):
-                own = offsets[low: high + 1]
-                words, new = word_sequence(LOWER[data[own[0]: own[-1]]], own - own[0])
-                cuts, at = np.append(np.flatnonzero(new), len(new)), 0
-                while at < len(new):
-                    shard = shards.setdefault(lang, _Shard())
-                    # As many pieces as there is room for, and at least one.
-                    least, most = np.searchsorted(cuts, [at, at + shard_words - shard.size], "right")
-                    end = int(cuts[max(least, most - 1)])
-                    shard.add(words.slice(at, end - at), new[at:end])
-                    at = end
-                    if shard.size >= shard_words or at < len(new):
-                        yield lang, shards.pop(lang)
+    for rows in _blocks_of_rows(batches):
+        for lang in rows["lang"].unique().to_pylist():
+            data, offsets = text_buffer(rows["text"].filter(pc.equal(rows["lang"], lang)))
+            words, new = word_sequence(LOWER[data], offsets)
+            cuts, at = np.append(np.flatnonzero(new), len(new)), 0
+            while at < len(new):
+                shard = shards.setdefault(lang, _Shard())
+                # As many pieces as there is room for, and at least one.
+                least, most = np.searchsorted(cuts, [at, at + shard_words - shard.size], "right")
+                end = int(cuts[max(least, most - 1)])
+                shard.add(words.slice(at, end - at), new[at:end])
+                at = end
+                if shard.size >= shard_words or at < len(new):
+                    yield lang, shards.pop(lang)
         # Many languages share the room of two shards.
         while sum(s.size for s in shards.values()) > 2 * shard_words:
             lang = max(shards, key=lambda k: shards[k].size)
@@ -233,6 +239,8 @@ def _summed(rows: DataFrame, most_words: int, least_count: int, shard_words: int
                         ["lang", "words", "phrase", "f"])
 
     counts = rows.mapInArrow(count, "lang string, words int, phrase string, f long")
+    # A shard has each phrase once, so summing once more before the shuffle would save little.
+    counts = counts.repartition("lang", "words", "phrase")
     return counts.groupBy("lang", "words", "phrase").agg(F.sum("f").alias("f")).where(
         (F.col("f") >= least_count) | (F.col("words") == 0))
 
