@@ -30,7 +30,7 @@ from dockstat.llm.work import saved
 MOST_WORDS, LEAST_COUNT, ABSORBED_PERCENT, LISTED = 3, 10, 50, 2000
 SCORE_UNIT = 1_000_000
 SHARD_WORDS, BLOCK = 1 << 20, 1 << 22
-PAIR_BITS = 27
+PAIR_BITS = 25
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 NO_LANGUAGE = "und"
 
