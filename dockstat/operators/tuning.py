@@ -1,28 +1,20 @@
 """Cross-validation over a (regParam, elasticNetParam) grid with key-based folds.
 
-Design for scale:
-
-* the encoding (indicator domains) is fitted once on all rows and shared by every
-  fold, so no fold can meet an unseen code;
-* grid points with ``regParam = 0`` are one least-squares model, fitted once;
-* every distinct fit is one MLlib normal-equation pass over the persisted,
-  encoded training fold; fits run concurrently from a thread pool;
-* all held-out scores come from a single aggregation pass: every fitted model's
-  own ``transform`` adds its prediction column to the same rows, and one ``agg``
-  sums each model's squared errors on its held-out fold.
+The encoding (indicator domains) is fitted once on all rows and shared by every fold, so no fold can
+meet an unseen code. One pass over the encoded rows gives the moments of every fold. All fits and all
+held-out scores follow from these small matrices, whatever the size of the grid. Grid points with
+``regParam = 0`` are one least-squares model.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from dockstat.operators.encode import FEATURES, LABEL
-from dockstat.operators.regression import linear_regression
+from dockstat.operators.moments import grouped_moments
+from dockstat.operators.penalized import elastic_net
 
 # Metrics of which a smaller value is better.
 ERROR_METRICS = ("mean_rmse",)
@@ -35,69 +27,26 @@ def grid(reg_params, elastic_net_params) -> list[tuple[float, float]]:
     return [(float(r), float(a)) for r in reg_params for a in elastic_net_params]
 
 
-@dataclass
-class LinearFit:
-    intercept: float
-    coefficients: list[float]
-    model: LinearRegressionModel | None = None
-
-
-def _fit_key(reg: float, alpha: float) -> tuple[float, float]:
-    return (reg, alpha) if reg > 0 else (0.0, 0.0)
-
-
-def fit_linear(train: DataFrame, reg: float, alpha: float) -> LinearFit:
-    m = linear_regression(reg, alpha).fit(train)
-    return LinearFit(float(m.intercept), [float(w) for w in m.coefficients.toArray()], m)
-
-
-def score_folds(encoded: DataFrame, fold_col: str, folds: int,
-                fits: dict[tuple[int, tuple[float, float]], LinearFit]) -> dict:
-    """Held-out n, SSE and SST (about the fold's own mean) for every (fold, fit) in one pass."""
-    base = encoded.select(F.col(fold_col).alias("_fold"), F.col(LABEL).alias("_y"), F.col(FEATURES))
-    names = {}
-    for i, (key, fit) in enumerate(fits.items()):
-        names[key] = f"_p{i}"
-        base = fit.model.copy().setPredictionCol(f"_p{i}").transform(base)
-    aggs = []
-    for f in range(folds):
-        in_fold = F.col("_fold") == f
-        aggs.append(F.count(F.when(in_fold, 1)).alias(f"n_{f}"))
-        aggs.append((F.var_pop(F.when(in_fold, F.col("_y"))) * F.count(F.when(in_fold, 1))).alias(f"sst_{f}"))
-    for (f, _), pred in names.items():
-        err = F.col("_y") - F.col(pred)
-        aggs.append(F.sum(F.when(F.col("_fold") == f, err * err)).alias(f"sse{pred}"))
-    row = base.agg(*aggs).collect()[0].asDict()
-    return {"n": {f: row[f"n_{f}"] for f in range(folds)},
-            "sst": {f: row[f"sst_{f}"] for f in range(folds)},
-            "sse": {k: row[f"sse{v}"] for k, v in names.items()}}
-
-
-def cross_validate(encoded: DataFrame, fold_col: str, folds: int, points: list[tuple[float, float]],
-                   parallelism: int = 16) -> list[dict]:
+def cross_validate(encoded: DataFrame, fold_col: str, folds: int, points: list[tuple[float, float]]) -> list[dict]:
     """Per grid point: mean held-out R2 and RMSE over folds, each fold scored against its own mean.
 
-    ``encoded`` carries ``features``, ``label`` and the integer fold column; persist it
-    before calling. Returns one dict per point, in the order given.
+    ``encoded`` carries ``features``, ``label`` and the integer fold column. Returns one dict per
+    point, in the order given. A fold without rows, or whose label is constant, has no R2.
     """
-    keys = sorted({_fit_key(r, a) for r, a in points})
-    jobs = [(f, key) for f in range(folds) for key in keys]
-
-    def run(job):
-        f, (reg, alpha) = job
-        return job, fit_linear(encoded.filter(F.col(fold_col) != f), reg, alpha)
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        fits = dict(pool.map(run, jobs))
-    scores = score_folds(encoded, fold_col, folds, fits)
+    moments = grouped_moments(encoded, fold_col)
+    scores: dict[tuple[float, float], list[tuple[float, float]]] = {}
+    for fold in range(folds):
+        rest, held_out, weights = [m for f, m in moments.items() if f != fold], moments.get(fold), None
+        for point in sorted({(r, a) if r > 0 else (0.0, 0.0) for r, a in points}):
+            r2 = rmse = float("nan")
+            if rest and held_out:
+                intercept, weights = elastic_net(reduce(add, rest), *point, weights)
+                error, deviation = held_out.squared_error(intercept, weights), held_out.squared_deviation()
+                r2, rmse = 1.0 - error / deviation if deviation else r2, (error / held_out.n) ** 0.5
+            scores.setdefault(point, []).append((r2, rmse))
     out = []
     for reg, alpha in points:
-        key = _fit_key(reg, alpha)
-        r2s, rmses = [], []
-        for f in range(folds):
-            sse, sst, n = scores["sse"][(f, key)], scores["sst"][f], scores["n"][f]
-            r2s.append(1.0 - sse / sst if sst else float("nan"))
-            rmses.append((sse / n) ** 0.5 if n else float("nan"))
+        r2s, rmses = zip(*scores[(reg, alpha) if reg > 0 else (0.0, 0.0)])
         out.append({"reg_param": reg, "elastic_net_param": alpha,
                     "mean_r2": sum(r2s) / folds, "mean_rmse": sum(rmses) / folds})
     return out

@@ -41,8 +41,8 @@ def grid_scores(spark: SparkSession, base_dir: str, spec: FeatureSpec = FINAL_SP
 def grid_scores_of(rows: DataFrame, spec: FeatureSpec, k: int, reg_params, elastic_net_params):
     """Persisted labelled rows, their encoding, and the held-out scores of every grid point over k folds.
 
-    At lambda 0 a fold may leave several least-squares solutions; MLlib then returns the one with
-    the smallest weights on standardized features.
+    At lambda 0 a fold may leave several least-squares solutions; the one with the smallest weights on
+    standardized features is taken.
     """
     rows = working_set(rows.withColumn("fold", fold_column(k)))
     encoding = fit_encoding(rows, spec)
