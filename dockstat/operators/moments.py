@@ -6,14 +6,14 @@ training fold and every held-out fold of a cross-validation follows from the sam
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockstat.operators.encode import FEATURES, LABEL
@@ -70,27 +70,35 @@ def centre(encoded: DataFrame) -> np.ndarray:
     return np.append(found["x"].toArray(), found["y"]) if found["x"] is not None else np.zeros(1)
 
 
-def grouped_moments(encoded: DataFrame, group: str) -> dict[int, Moments]:
-    """Moments of ``features`` and ``label`` for each value of the integer column ``group``."""
-    shift = centre(encoded)
+def summed(encoded: DataFrame, part: Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]], *more: Column) -> DataFrame:
+    """key, sums (a vector): arrays that ``part`` makes of each batch, added up per key.
 
-    def sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Batches have the features as array column ``x``, the label as ``y``, and the columns ``more``.
+    Every task adds up its own batches first, so the shuffle carries one array per key and task.
+    """
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, np.ndarray] = {}
         for batch in batches:
-            z, groups = products(feature_rows(batch, shift)), batch["g"].to_numpy()
-            for g in np.unique(groups).tolist():
-                own = z[groups == g]
-                found[g] = found.get(g, 0) + own.T @ own
-        for g, total in found.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.repeat(pa.scalar(g, pa.int64()), total.size), pa.array(np.arange(total.size)), pa.array(total.ravel())],
-                ["g", "place", "value"])
-
-    rows = encoded.select(F.col(group).cast("long").alias("g"), vector_to_array(FEATURES).alias("x"), F.col(LABEL).alias("y"))
-    cells = rows.mapInArrow(sums, "g long, place long, value double").groupBy("g", "place").agg(F.sum("value").alias("value"))
-    size, out = len(shift) + 1, {}
-    for g, own in cells.toPandas().groupby("g"):
-        total = np.zeros(size * size)
-        total[own["place"].to_numpy()] = own["value"].to_numpy()
-        out[int(g)] = Moments(shift, total.reshape(size, size))
-    return out
+            for key, array in part(batch):
+                found[key] = found[key] + array if key in found else array
+        for key, total in found.items():
+            yield pa.RecordBatch.from_arrays([pa.array([key]), pa.array([total.ravel()])], ["key", "sums"])
+
+    rows = encoded.select(vector_to_array(FEATURES).alias("x"), F.col(LABEL).alias("y"), *more)
+    sums = rows.mapInArrow(add, "key long, sums array<double>").withColumn("sums", array_to_vector("sums"))
+    return sums.groupBy("key").agg(Summarizer.sum(F.col("sums")).alias("sums"))
+
+
+def grouped_moments(encoded: DataFrame, group: str | Column) -> dict[int, Moments]:
+    """Moments of ``features`` and ``label`` for each value of the integer column ``group``."""
+    shift = centre(encoded)
+
+    def part(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        z, groups = products(feature_rows(batch, shift)), batch["g"].to_numpy()
+        for g in np.unique(groups).tolist():
+            own = z[groups == g]
+            yield g, own.T @ own
+
+    key = (F.col(group) if isinstance(group, str) else group).cast("long").alias("g")
+    size = len(shift) + 1
+    return {r["key"]: Moments(shift, r["sums"].toArray().reshape(size, size)) for r in summed(encoded, part, key).collect()}

@@ -13,7 +13,7 @@ from operator import add
 
 from pyspark.sql import DataFrame
 
-from dockstat.operators.moments import grouped_moments
+from dockstat.operators.moments import Moments, grouped_moments
 from dockstat.operators.penalized import elastic_net
 
 # Metrics of which a smaller value is better.
@@ -28,12 +28,15 @@ def grid(reg_params, elastic_net_params) -> list[tuple[float, float]]:
 
 
 def cross_validate(encoded: DataFrame, fold_col: str, folds: int, points: list[tuple[float, float]]) -> list[dict]:
+    """``score_moments`` of the rows ``encoded``, which carry ``features``, ``label`` and the integer fold column."""
+    return score_moments(grouped_moments(encoded, fold_col), folds, points)
+
+
+def score_moments(moments: dict[int, Moments], folds: int, points: list[tuple[float, float]]) -> list[dict]:
     """Per grid point: mean held-out R2 and RMSE over folds, each fold scored against its own mean.
 
-    ``encoded`` carries ``features``, ``label`` and the integer fold column. Returns one dict per
-    point, in the order given. A fold without rows, or whose label is constant, has no R2.
+    Returns one dict per point, in the order given. A fold without rows, or whose label is constant, has no R2.
     """
-    moments = grouped_moments(encoded, fold_col)
     scores: dict[tuple[float, float], list[tuple[float, float]]] = {}
     for fold in range(folds):
         rest, held_out, weights = [m for f, m in moments.items() if f != fold], moments.get(fold), None

@@ -73,8 +73,11 @@ class BatchLog:
 
 
 class KeyedTable:
+    """``schema`` is needed where a table may never get a row; files then don't have to tell it."""
+
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order_by: Sequence[str],
-                 partition_by: Sequence[str] = ()):
+                 partition_by: Sequence[str] = (), schema: str | None = None):
+        self.schema = schema and f"{schema}, {BATCH} string"
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
@@ -105,7 +108,10 @@ class KeyedTable:
 
     def versions(self) -> DataFrame:
         """Every committed row version, with the ``batch`` (commit) it came in."""
-        return self.spark.read.parquet(self.data_path).withColumn(BATCH, F.col(BATCH).cast("string"))
+        if self.schema and not _exists(self.spark, self.data_path):
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.parquet(self.data_path).withColumn(BATCH, F.col(BATCH).cast("string"))
 
     @property
     def snapshot_path(self) -> str:

@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same, duck
 
-PLAN_MODULES = ("exploration", "exports", "trips", "stations", "hourly", "daily_model", "system_model")
+PLAN_MODULES = ("exploration", "exports", "trips", "stations", "hourly", "daily_model", "system_model", "fleet")
 
 
 def _cases():
@@ -21,7 +21,7 @@ def _cases():
 
 def _job(mod, name):
     for where in (f"dockstat.plans.{mod}", "dockstat.plans.incremental", "dockstat.plans.tuning_jobs",
-                  "dockstat.streaming.station_hours"):
+                  "dockstat.streaming.station_hours", "dockstat.streaming.silent_stations"):
         m = importlib.import_module(where)
         if hasattr(m, name):
             return getattr(m, name)
