@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +17,12 @@ def held_out(doc_id: Column | str = "doc_id") -> Column:
     return F.coalesce(fold == HELD_OUT_FOLD, F.lit(False))
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows_per_class: int) -> pa.Table:
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows_per_class: int) -> tuple[pa.Table, float]:
     """text and label (0 or 1) of about ``rows_per_class`` documents of each class outside the held-out fold.
 
+    With it comes what the log odds of class 1 in the sample lack to those among all labelled rows. A classifier
+    that adds it to its own log odds scores a text alike, however many rows there are.
+
     The rows are chosen by a hash of their id, so that reruns learn from the same texts. Labels that
     are null or belong to no document are left out; an id with several labels counts with the largest.
     """
@@ -28,5 +33,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows_pe
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     # At most about two times rows_per_class ids, whatever the size of the tables.
     found = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return found.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "label").toArrow().sort_by(
+    sample = found.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "label").toArrow().sort_by(
         [("doc_id", "ascending"), ("text", "ascending")])
+    rates = [max(sizes.get(k, 0), rows_per_class) for k in (0, 1)]
+    return sample, math.log(rates[1] / rates[0])

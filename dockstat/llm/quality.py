@@ -121,8 +121,9 @@ def quality_score(documents: DataFrame, labels: DataFrame, rows_per_class: int =
     out (``labels.quality``), and sees nothing but their texts. Null and empty texts get the odds of a
     text without features. Without labelled rows of both classes all texts get one score.
     """
-    sample = labelled_sample(documents, labels, "quality", rows_per_class)
+    sample, lacking = labelled_sample(documents, labels, "quality", rows_per_class)
     model = fit(sample["text"].combine_chunks(), sample["label"].to_pylist())
+    model.bias += lacking
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

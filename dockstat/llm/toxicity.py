@@ -25,7 +25,7 @@ ROWS_PER_CLASS = 2000
 TOXIC_AT = 0.7
 TOXIC_DICTIONARY, ORDINARY_DICTIONARY = 1 << 15, 1 << 17
 LEVEL, LONGEST_WINDOW = 9, 40
-SIGNIFICANT = 12.0
+SIGNIFICANT, TIMES_COMMONER = 12.0, 10
 REMEMBERED = 500_000
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -113,16 +113,22 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 
 
 def _telling_words(texts: list[list[str]], toxic: np.ndarray) -> set[str]:
-    """Words in significantly more toxic than ordinary documents, by the log-likelihood ratio."""
-    counts = [Counter(), Counter()]
+    """Words much commoner in toxic than in ordinary documents, and significantly so by the log-likelihood ratio.
+
+    A document counts once per word, and so does each pair of neighbours. Copies of a document thus add nothing.
+    """
+    documents, places = [Counter(), Counter()], [set(), set()]
     for words, label in zip(texts, toxic):
-        counts[label].update(set(words))
+        documents[label].update(set(words))
+        places[label].update(zip(["", *words], words, [*words[1:], ""]))
+    counts = [Counter(word for _, word, _ in own) for own in places]
+    counts = [Counter({w: min(n, documents[k][w]) for w, n in own.items()}) for k, own in enumerate(counts)]
     share = toxic.mean()
     found = set()
     for word, a in counts[1].items():
         b = counts[0][word]
         gain = a * np.log(a / ((a + b) * share)) + (b * np.log(b / ((a + b) * (1 - share))) if b else 0)
-        if a > (a + b) * share and 2 * gain >= SIGNIFICANT:
+        if a * (1 - share) >= TIMES_COMMONER * b * share and 2 * gain >= SIGNIFICANT:
             found.add(word)
     return found
 
@@ -136,10 +142,11 @@ def fit(texts: list[str], labels: Iterable[int]) -> CompressionDistance:
         rate = (toxic.sum() + 1) / (len(toxic) + 20)
         return CompressionDistance(b"", b"", weights=np.array([0, 0, np.log(rate / (1 - rate))]))
     telling = _telling_words(words, toxic)
-    passages = [[w for w in own if w in telling] for own, label in zip(words, toxic) if label]
-    ordinary = [own[k: k + 40] for own, label in zip(words, toxic) if not label for k in range(0, min(len(own), 2000), 40)]
+    marking = [[w for w in own if w in telling] for own, label in zip(words, toxic) if label]
+    passages = [own[k: k + 60] for own in marking for k in range(0, len(own), 60)]
+    ordinary = [own[k: k + 40] for own, label in zip(words, toxic) if not label for k in range(0, len(own), 40)]
     # Training keeps common passages and loses rarer words, so every telling word is added whole.
-    marked = _dictionary([p[:60] for p in passages if p] * 4, TOXIC_DICTIONARY) + (_wide(sorted(telling)) if telling else b"")
+    marked = _dictionary(passages * 4, TOXIC_DICTIONARY) + (_wide(sorted(telling)) if telling else b"")
     model = CompressionDistance(marked, _dictionary(ordinary, ORDINARY_DICTIONARY))
     lengths = {w: model.lengths(w) for w in {w for own in words for w in own}}
     pairs = [np.array([lengths[w] for w in own] or [(99, 0)]) for own in words]
@@ -173,8 +180,9 @@ def toxicity_score(documents: DataFrame, labels: DataFrame, rows_per_class: int
     held out (``labels.toxic``), and sees nothing but their texts. Null and empty texts get the score
     of a text without toxic words. Without labelled rows of both classes all texts get one low score.
     """
-    sample = labelled_sample(documents, labels, "toxic", rows_per_class)
+    sample, lacking = labelled_sample(documents, labels, "toxic", rows_per_class)
     model = fit(sample["text"].to_pylist(), sample["label"].to_pylist())
+    model.weights[-1] += lacking
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

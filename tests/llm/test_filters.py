@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from dockstat.llm import contamination, licences, mixing, quality, secrets, toxicity
+from dockstat.llm import contamination, licences, lines, mixing, near_copies, quality, secrets, toxicity
 from dockstat.llm.labelled import held_out
 
 DOCUMENTS = "doc_id long, text string, source string, score string, size int"
@@ -164,3 +164,30 @@ def test_mix_takes_nothing_of_a_source_without_words(spark):
     assert (found[0][3], found[4][3]) == (5, 3)  # the whole parts of 5.4 and 3.6
     assert sorted(r.doc_id for r in mixing.mixed_documents(table).collect()) == [0, 4]
     assert [r.taken for r in mixing.mix_report(table.where("source = 'b'")).collect()] == [0, 0, 0]
+
+
+def test_steps_keep_columns_of_any_name(spark):
+    names = ["taken", "_row", "_size", "_lines", "_key", "document", "row", "lines", "drops", "_taken", "n_chars"]
+    text = " ".join(words(9, 30))
+    rows = [(k, f"{text} {k}\nthis line is in every document", "en", "a", *range(100, 100 + len(names))) for k in range(4)]
+    table = spark.createDataFrame(rows, ", ".join(["doc_id long, text string, lang string, source string", *(f"{n} int" for n in names)]))
+    mixed = mixing.mixed_documents(table)
+    assert mixed.columns == [*table.columns, "taken_2"]
+    assert mixing.mixed_documents(mixed).columns == [*table.columns, "taken_2", "taken_3"]
+    for kept in (mixed, near_copies.without_near_copies(table), lines.with_lines_dropped(table)):
+        found = kept.select(*names[:-1]).distinct().collect()
+        assert [tuple(r) for r in found] == [tuple(range(100, 110))]
+    kept = {r.doc_id: (r.text, r.n_chars) for r in lines.with_lines_dropped(table).collect()}
+    assert kept == {k: (f"{text} {k}", len(f"{text} {k}")) if k < 3 else (rows[3][1], 110) for k in range(4)}
+
+
+def test_toxic_words_are_told_from_copied_ones():
+    marks, texts, labels = ["zzyzx", "quxly", "vorpal"], [], []
+    for k in range(300):
+        own = words(100 + k, 60)
+        texts.append(" ".join(own[:20] + marks[k % 3: k % 3 + 1] + own[20:40] + marks[:1] + own[40:]))
+        texts.append(" ".join(own[::-1]))
+        labels += [1, 0]
+    copied = " ".join(words(7, 40) + marks[1:2])
+    own = [toxicity.windows(t) for t in [*texts, *[copied] * 50]]
+    assert toxicity._telling_words(own, toxicity.np.array([*labels, *[1] * 50])) == set(marks)
