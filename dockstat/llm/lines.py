@@ -113,13 +113,12 @@ def _without(texts: pa.Array, drops: pa.Array) -> pa.Array:
 
 def drop_shared_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS,
                       batches: int = BATCHES) -> DataFrame:
-    """``documents`` with a column ``_lines``: text (what is left), n_lines (before) and n_dropped.
+    """document (all columns of a row, as they are) and lines: text (what is left), n_lines (before) and n_dropped.
 
     Lines end at a line feed. A line whose key has ``min_chars`` code points or more and occurs in
     ``min_documents`` documents or more stays only in the document with the largest id that holds it,
     there as often as it occurs. Every row counts as a document; rows that repeat an id keep the line
     together. A null id counts as smaller than any other. A null or empty text is one empty line.
-    All columns of ``documents`` are kept as they are.
     """
     hashes = saved(line_hashes(documents, min_chars), "line-hashes")
     runs = LineRuns()
@@ -128,22 +127,21 @@ def drop_shared_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_docu
     # Read back, it is dealt out anew in the join, so that Spark can split a line with very many documents.
     shared = saved(runs.merged().where(F.col("documents") >= min_documents).select(*KEY, "keeper"), "shared-lines")
     drops = hashes.join(shared, KEY).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
-    drops = drops.groupBy("row").agg(F.collect_set(F.struct(*KEY)).alias("_drops"))
-    keyed = documents.withColumn("_row", row_key())
-    joined = keyed.join(drops.withColumnRenamed("row", "_row"), "_row", "left")
-    return joined.withColumn("_lines", _without("text", "_drops")).drop("_row", "_drops")
+    drops = drops.groupBy("row").agg(F.collect_set(F.struct(*KEY)).alias("drops"))
+    keyed = documents.select(F.struct(*documents.columns).alias("document"), row_key().alias("row"))
+    return keyed.join(drops, "row", "left").select("document", _without("document.text", "drops").alias("lines"))
 
 
 def line_report(documents: DataFrame) -> DataFrame:
     """doc_id, n_lines, n_dropped and the SHA-256 of the text that is left, per document."""
     kept = drop_shared_lines(documents.select("doc_id", "text"))
-    return kept.select("doc_id", "_lines.n_lines", "_lines.n_dropped", F.sha2("_lines.text", 256).alias("kept_sha256"))
+    return kept.select("document.doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("lines.text", 256).alias("kept_sha256"))
 
 
 def with_lines_dropped(documents: DataFrame) -> DataFrame:
     """``documents`` with shared lines removed from ``text``, and ``n_chars`` counted anew where texts changed."""
-    kept, changed = drop_shared_lines(documents), F.col("_lines.n_dropped") > 0
+    kept, changed = drop_shared_lines(documents), F.col("lines.n_dropped") > 0
+    new = {"text": F.col("lines.text"), "n_chars": F.length("lines.text")}
     return kept.select(*(
-        F.when(changed, F.col("_lines.text")).otherwise(F.col("text")).alias("text") if c == "text"
-        else F.when(changed, F.length("_lines.text")).otherwise(F.col(c)).cast(kept.schema[c].dataType).alias(c)
-        if c == "n_chars" else F.col(c) for c in documents.columns))
+        F.when(changed, new[c]).otherwise(F.col("document")[c]).cast(documents.schema[c].dataType).alias(c)
+        if c in new else F.col("document")[c].alias(c) for c in documents.columns))

@@ -100,6 +100,12 @@ def mix_report(documents: DataFrame) -> DataFrame:
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
-    """The documents that the mix takes words of, with their columns and ``taken``."""
-    drawn = mix(measured(documents)).where("_taken > 0")
-    return drawn.select(*documents.columns, F.col("_taken").alias("taken"))
+    """The documents that the mix takes words of, with their columns and ``taken``.
+
+    Where the table has a column ``taken`` already, that one stays, and the new one is ``taken_2`` or the next free name.
+    """
+    used = {c.lower() for c in documents.columns}
+    name = next(n for n in ("taken", *(f"taken_{k}" for k in range(2, len(used) + 3))) if n not in used)
+    rows = documents.select(F.struct(*documents.columns).alias("document"), "doc_id", "source", "text")
+    drawn = mix(measured(rows).drop("doc_id", "text")).where("_taken > 0")
+    return drawn.select("document.*", F.col("_taken").alias(name))

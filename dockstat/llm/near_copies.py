@@ -189,5 +189,5 @@ def without_near_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS
     """
     groups = near_copy_groups(documents, shingle_words, max_bits)
     stay = groups.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row"))["row"].alias("row"))
-    keyed = documents.withColumn("_row", row_key())
-    return keyed.join(stay.select(F.col("row").alias("_row")), "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    keyed = documents.select(F.struct(*documents.columns).alias("document"), row_key().alias("row"))
+    return keyed.join(stay, "row", "left_semi").dropDuplicates(["row"]).select("document.*")
