@@ -117,13 +117,15 @@ def _telling_words(texts: list[list[str]], toxic: np.ndarray) -> set[str]:
 
     A document counts once per word, and so does each pair of neighbours. Copies of a document thus add nothing.
     """
-    documents, places = [Counter(), Counter()], [set(), set()]
+    documents, places, share = [Counter(), Counter()], [set(), set()], toxic.mean()
     for words, label in zip(texts, toxic):
         documents[label].update(set(words))
-        places[label].update(zip(["", *words], words, [*words[1:], ""]))
+    # Words in fewer toxic documents can't be significant.
+    frequent = {w for w, n in documents[1].items() if 2 * n * np.log(1 / share) >= SIGNIFICANT}
+    for words, label in zip(texts, toxic):
+        places[label].update(x for x in zip(["", *words], words, [*words[1:], ""]) if x[1] in frequent)
     counts = [Counter(word for _, word, _ in own) for own in places]
     counts = [Counter({w: min(n, documents[k][w]) for w, n in own.items()}) for k, own in enumerate(counts)]
-    share = toxic.mean()
     found = set()
     for word, a in counts[1].items():
         b = counts[0][word]
