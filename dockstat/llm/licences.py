@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import math
 import re
+import zlib
 from collections.abc import Callable
 from functools import reduce
 from importlib import resources
@@ -77,6 +78,8 @@ TEMPLATES = {name: [*NOTICES.get(name, []), *([full_text(name)] if name in FULL_
 #: Texts with more word pairs are looked for by size alone; too many words would be needed to tell them.
 MOST_TOLD = 400
 SIGNS = "[^a-z0-9]+"
+#: Shared pairs of a text are dealt to at most this many ranges, so that a run is sought among near ones only.
+MOST_RANGES = 256
 #: Before a sentence or line; what parts two pieces stays at the end of the first.
 CUTS = r"(?<=\n)|(?<=[.!?] {1,99})(?=[A-Z])"
 
@@ -114,7 +117,12 @@ def template_pairs(text: str) -> list[str]:
 def _template(name: str, pairs: list[str], least: float) -> dict:
     """A template with the sizes and the number of shared pairs that a text so like it has."""
     shared, known = math.ceil(len(pairs) * least / (2 - least) - 1e-9), sorted(set(pairs))
-    return {"licence": name, "pairs": known, "size": len(pairs),
+    groups = [[] for _ in known]
+    for pair in known:
+        groups[zlib.crc32(pair.encode()) % len(groups)].append(pair)
+    return {"licence": name, "pairs": known, "size": len(pairs), "fewest": shared,
+            # The same pairs by checksum, to look one up without going through them all.
+            "groups": groups,
             "high": math.floor(len(pairs) * (2 - least) / least + 1e-9),
             # Pairs that the template repeats may be missing with all their repeats.
             # No text is shorter that holds as many of the template's words.
@@ -123,10 +131,21 @@ def _template(name: str, pairs: list[str], least: float) -> dict:
             "words": sorted(telling_words(pairs, least)) if len(pairs) <= MOST_TOLD else []}
 
 
-def _runs(words: Column, template: Column, least: float) -> Column:
-    """For each piece, the run of pieces from it on that is most like the template, if it is like it at all.
+def _pairs(pieces: Column) -> Column:
+    """Neighbouring words of a text with their place, the pieces that they stand in and a checksum."""
+    words = F.flatten(F.transform(pieces, lambda piece, k: F.transform(
+        words_of(piece), lambda w: F.struct(w.alias("word"), k.alias("piece")))))
+    pairs = _let(words, lambda words: F.transform(F.slice(words, 2, F.size(words)), lambda w, k: F.struct(
+        k.alias("at"), F.get(words, k)["piece"].alias("piece"), w["piece"].alias("last"),
+        F.concat(F.get(words, k)["word"], F.lit(" "), w["word"]).alias("pair"))))
+    return F.transform(pairs, lambda p: F.struct(p["at"], p["piece"], p["last"], p["pair"], F.crc32(p["pair"]).alias("code")))
+
+
+def _runs(pairs: Column, template: Column, least: float) -> Column:
+    """For each piece, the run of pieces from it on that is most like the template, if any is like it at all.
 
-    ``words`` holds word and piece. Only the first and the last shared pair of a piece can bound a run.
+    Only the first and the last shared pair of a piece can bound a run, and only where enough shared
+    pairs follow or precede it closely. Ordinary text between licences is thus passed over once.
     """
     def run(first: Column, last: Column) -> Column:
         shared = F.least(last["n"] - first["n"] + 1, template["size"])
@@ -134,18 +153,31 @@ def _runs(words: Column, template: Column, least: float) -> Column:
         return F.struct((shared * likeness).alias("weight"), likeness.alias("likeness"), template["licence"].alias("licence"),
                         first["piece"].alias("first"), last["last"].alias("last"))
 
-    def runs(hits: Column) -> Column:
-        firsts = F.filter(hits, lambda h, k: (k == 0) | (F.get(hits, k - 1)["piece"] != h["piece"]))
-        lasts = F.filter(hits, lambda h, k: (k == F.size(hits) - 1) | (F.get(hits, k + 1)["last"] != h["last"]))
-        return _let(lasts, lambda ends: F.filter(F.transform(firsts, lambda first: F.array_max(F.transform(
-            F.filter(ends, lambda end: (end["n"] >= first["n"]) & (end["at"] - first["at"] < template["high"])),
-            lambda end: run(first, end)))), lambda r: r["likeness"] >= least))
-
-    pairs = F.transform(F.slice(words, 2, F.size(words)), lambda w, k: F.struct(
-        k.alias("at"), F.get(words, k)["piece"].alias("piece"), w["piece"].alias("last"),
-        F.concat(F.get(words, k)["word"], F.lit(" "), w["word"]).alias("pair")))
-    hits = F.filter(pairs, lambda p: F.array_contains(template["pairs"], p["pair"]))
-    return _let(F.transform(hits, lambda h, n: F.struct(n.alias("n"), h["at"], h["piece"], h["last"])), runs)
+    def close(first: Column, last: Column) -> Column:
+        return F.coalesce(last["at"] - first["at"] < template["high"], F.lit(False))
+
+    def bounds(hits: Column) -> Column:
+        far = template["fewest"] - 1
+        firsts = F.filter(hits, lambda h, k: ((k == 0) | (F.get(hits, k - 1)["piece"] != h["piece"]))
+                          & close(h, F.get(hits, k + far)))
+        lasts = F.filter(hits, lambda h, k: ((k == F.size(hits) - 1) | (F.get(hits, k + 1)["last"] != h["last"]))
+                         & close(F.get(hits, k - far), h))
+        return F.struct(firsts.alias("firsts"), lasts.alias("lasts"))
+
+    def best(bounds: Column, width: Column) -> Column:
+        """A run is no longer than a range is wide, so it ends in the range it begins in or in the next."""
+        ranges = F.transform(F.sequence(F.lit(0), F.floor(F.size(pairs) / width).cast("int")), lambda r: F.filter(
+            bounds["lasts"], lambda last: F.floor(last["at"] / width) == r))
+        return _let(ranges, lambda ranges: F.filter(F.transform(bounds["firsts"], lambda first: F.array_max(F.filter(F.transform(
+            F.filter(F.flatten(F.slice(ranges, F.floor(first["at"] / width).cast("int") + 1, 2)),
+                     lambda last: (last["n"] >= first["n"]) & close(first, last)),
+            lambda last: run(first, last)), lambda r: r["likeness"] >= least))), lambda r: r.isNotNull()))
+
+    hits = F.filter(pairs, lambda p: F.array_contains(
+        F.get(template["groups"], (p["code"] % F.size(template["groups"])).cast("int")), p["pair"]))
+    hits = F.transform(hits, lambda h, n: F.struct(n.alias("n"), h["at"], h["piece"], h["last"]))
+    width = F.greatest(template["high"], F.ceil(F.size(pairs) / MOST_RANGES).cast("int"))
+    return _let(_let(hits, bounds), lambda found: best(found, width))
 
 
 def licence_notices(documents: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
@@ -157,15 +189,16 @@ def licence_notices(documents: DataFrame, templates: dict[str, list[str]] = TEMP
     first and the last pair that run and template share, from ``least`` on. Of runs that overlap, the
     one with the most shared pairs times likeness counts, so that a text goes to the closest version or
     family; of licences equally like, the last by name. Null and empty texts have no notices. Repeated
-    rows are reported as often as they occur.
+    rows are reported as often as they occur. A pair that a run repeats counts each time, but only in texts
+    that lack no more of the template's different pairs than a text so like it can.
     """
     known = [(name, template_pairs(text)) for name, texts in sorted(templates.items()) for text in texts]
     known = [_template(name, pairs, least) for name, pairs in known if pairs]
     if not known:
         return documents.select("doc_id", *(F.lit(None).cast(t).alias(c) for c, t in (
             ("place", "int"), ("licence", "string"), ("likeness", "double"), ("notice", "string")))).limit(0)
-    table = F.from_json(F.lit(json.dumps(known)), "array<struct<licence string, pairs array<string>, size int, high int,"
-                                                  " length int, shared int, words array<string>>>")
+    table = F.from_json(F.lit(json.dumps(known)), "array<struct<licence string, pairs array<string>, size int, fewest int,"
+                                                  " groups array<array<string>>, high int, length int, shared int, words array<string>>>")
 
     told = sorted({w for t in known for w in t["words"]})
     untold = min((t["length"] for t in known if not t["words"]), default=None)
@@ -190,9 +223,8 @@ def licence_notices(documents: DataFrame, templates: dict[str, list[str]] = TEMP
             F.concat(kept, F.array(r))))
 
     def notices(text: Column, templates: Column) -> Column:
-        return _let(F.split(text, CUTS), lambda pieces: _let(F.flatten(F.transform(pieces, lambda piece, k: F.transform(
-            words_of(piece), lambda w: F.struct(w.alias("word"), k.alias("piece"))))), lambda words: F.transform(
-            _let(F.flatten(F.transform(templates, lambda t: _runs(words, t, least))), apart), lambda r: F.struct(
+        return _let(F.split(text, CUTS), lambda pieces: _let(_pairs(pieces), lambda pairs: F.transform(
+            _let(F.flatten(F.transform(templates, lambda t: _runs(pairs, t, least))), apart), lambda r: F.struct(
                 r["first"].alias("place"), r["licence"].alias("licence"), r["likeness"].alias("likeness"),
                 F.regexp_replace(F.array_join(F.slice(pieces, r["first"] + 1, r["last"] - r["first"] + 1), ""),
                                  r"\n\z|(?<=[.!?]) +\z", "").alias("notice")))))

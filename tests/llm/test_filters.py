@@ -1,10 +1,12 @@
 """Contamination, secrets, licences, classifiers and mixing on small tables. All texts are made up for the tests."""
 
 import random
+import re
 import textwrap
 from collections import Counter, defaultdict
 
 import pytest
+import regex
 
 from dockstat.llm import contamination, licences, lines, mixing, near_copies, quality, secrets, toxicity
 from dockstat.llm.labelled import held_out
@@ -76,6 +78,62 @@ def test_licence_texts_in_any_line_wrap_go_to_the_closest_licence(spark):
     assert all(r.doc_id == r.licence and r.likeness > 0.95 and not {"int a;", "int b;"} & set(r.notice.split("\n")) for r in found)
 
 
+def plain_notices(text, templates, least):
+    """Compares every run of pieces with every template, then keeps the best runs that do not overlap."""
+    pieces = regex.split(r"(?<=\n)|(?<=[.!?] {1,99})(?=[A-Z])", text, flags=regex.V1)
+    own = [(w, k) for k, piece in enumerate(pieces) for w in re.findall("[a-z0-9]+", piece.lower())]
+    pairs = [(f"{a} {b}", k, m) for (a, k), (b, m) in zip(own, own[1:])]
+    runs = []
+    for licence, texts in templates.items():
+        for known in map(licences.template_pairs, texts):
+            hits = [(at, k, m) for at, (pair, k, m) in enumerate(pairs) if pair in known]
+            # Pairs that a text only repeats don't make it like a template whose other pairs it lacks.
+            lacking = len(set(known) - {pair for pair, _, _ in pairs})
+            if not hits or len(known) - lacking < len(known) * least / (2 - least) - 1e-9:
+                continue
+            best = {}
+            for i, (start, first, _) in enumerate(hits):
+                for j, (end, _, last) in enumerate(hits[i:], i):
+                    if (i == 0 or hits[i - 1][1] != first) and (j == len(hits) - 1 or hits[j + 1][2] != last):
+                        shared = min(j - i + 1, len(known))
+                        likeness = 2 * shared / (end - start + 1 + len(known))
+                        if likeness >= least:
+                            best[first] = max(best.get(first, (0,)), (shared * likeness, likeness, licence, first, last))
+            runs += best.values()
+    kept = []
+    for r in sorted(runs, reverse=True):
+        if all(r[3] > k[4] or k[3] > r[4] for k in kept):
+            kept.append(r)
+    return sorted((r[3], r[2], round(r[1], 9)) for r in kept)
+
+
+def test_licences_as_by_comparing_all_runs(spark):
+    draw, templates = random.Random(4), {"One": ["a b c d e f g h", "a b a b"], "Two": ["a b c d x f g h i j k l m n a b", "h g f"]}
+    rows = []
+    for k in range(120):
+        text = "".join(draw.choice(["\n", " ", " ", ". A", " "]) + draw.choice("abcdefgh") for _ in range(draw.randint(0, 60)))
+        for _ in range(draw.randint(0, 4)):
+            at, own = draw.randint(0, len(text)), draw.choice([t for texts in templates.values() for t in texts])
+            text = text[:at] + "\n" + "".join(c if c != " " or draw.random() < 0.8 else "\n" for c in own) + "\n" + text[at:]
+        rows.append((k, text))
+    rows += [(200, None), (201, ""), rows[0]]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = defaultdict(list)
+    for r in licences.licence_notices(table.where("doc_id > 0"), templates).collect():
+        found[r.doc_id].append((r.place, r.licence, round(r.likeness, 9)))
+    expected = {k: plain_notices(text, templates, 0.8) for k, text in rows if text and k}
+    assert {k: sorted(v) for k, v in found.items()} == {k: v for k, v in expected.items() if v} and len(found) > 50
+    once, twice = (licences.licence_notices(t, templates).where("doc_id = 0").count() for t in (table.dropDuplicates(), table))
+    assert twice == 2 * once
+    assert licences.licence_notices(table.limit(0), templates).count() == 0
+
+
+def test_licence_in_a_very_long_text(spark):
+    lines = "\n".join(" ".join(words(k, 10)) + " of the program and this license" for k in range(5000))
+    table = spark.createDataFrame([(1, f"{lines}\n{licences.full_text('GPL-3.0')}\n{lines}")], "doc_id long, text string")
+    assert [(r.place >= 5000, r.licence, r.likeness) for r in licences.licence_notices(table).collect()] == [(True, "GPL-3.0", 1.0)]
+
+
 @pytest.mark.parametrize("template", [t for texts in licences.TEMPLATES.values() for t in texts])
 def test_every_template_keeps_words_to_search_for(template):
     own = template.lower().replace(",", "").rstrip(".").split()
