@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 SPACE = r"\x20\x09-\x0D"
 SOURCE_WEIGHTS = (3, 1, 2)
 SHARE_OF_ALL, MOST_PASSES = 1.5, 2.0
-SLICES = 1024
+LEAST_SLICES, ROWS_PER_SLICE = 1024, 20_000
 
 
 def word_count(text: Column | str) -> Column:
@@ -69,10 +69,11 @@ def mix(rows: DataFrame) -> DataFrame:
     the budget runs out gives a part of its words. Null texts have no words; a null source is a source of
     its own; rows that repeat each other are drawn one after the other; an empty table gives an empty
     result. Sources are cut into slices by key, each with the words of the slices before it, so that no
-    task sorts or sums a whole source.
+    task sorts or sums a whole source. There are more slices the more rows there are; the result does not depend on them.
     """
+    count = max(LEAST_SLICES, rows.count() // ROWS_PER_SLICE)
     # 1 - exp(-key) spreads the keys over the slices.
-    rows = rows.withColumn("_slice", F.floor((1 - F.exp(-F.col("_key"))) * SLICES).cast("int"))
+    rows = rows.withColumn("_slice", F.floor((1 - F.exp(-F.col("_key"))) * count).cast("int"))
     slices = rows.groupBy("source", "_slice").agg(F.sum("_size").alias("size"))
     before = Window.partitionBy("source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0)))
