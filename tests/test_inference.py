@@ -1,6 +1,7 @@
 """Count regression, resampling, inflation, level shifts and the raw export study against plain NumPy."""
 
 import itertools
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from dockstat.operators.count_regression import fit_counts
 from dockstat.operators.moments import Moments, grouped_moments, products
 from dockstat.operators.penalized import elastic_net
-from dockstat.operators.resampling import resampled_weights
+from dockstat.operators.resampling import resampled_sums, resampled_weights
 from dockstat.operators.segments import level_segments
 from dockstat.plans import inference, raw_study, shifts
 from dockstat.sources.tables import read_table
@@ -85,6 +86,18 @@ def test_resampled_weights_spread_like_plain_resampling(spark):
     assert 0.01 < (plain[:, 0] < low).mean() < 0.04 and 0.01 < (plain[:, 0] > high).mean() < 0.04
 
 
+def test_memory_of_resampling_does_not_grow_with_the_rows():
+    z, keys, peaks = np.random.default_rng(9).normal(0, 1, (8192, 5)), np.arange(8192) * 7919, []
+    for n in (512, 8192):
+        tracemalloc.start()
+        sums = resampled_sums(z[:n], keys[:n], 1000)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.2 * peaks[0]
+    parts = [resampled_sums(z[a: a + 1000], keys[a: a + 1000], 1000) for a in range(0, 8192, 1000)]
+    assert sums.shape == (1000, 15) and np.allclose(sums, sum(parts))
+
+
 def test_inflation_equals_regression_on_other_variables(spark, sf001):
     from dockstat.plans.specs import ALL_SPEC
     x, _, _ = _design(spark, sf001, ALL_SPEC)
