incremental_daily_demand_merge: read the trip feed twice, not twice per commit

Symptom: the more arrival days were pending, the more often the whole trip feed was read: twice for each commit of 250 days, and all columns were stored.
Evidence: on 2.6 million trips (0.08 GB), four commits read 26.9 million rows and shuffled 248 MB; every write and every search for touched dates scanned the feed again.
Fix: all pending days are written in one pass, each row marked with its commit, and that write also reports the start dates each commit touches. Only columns that the counts need are stored. Commits are still counted and logged one by one.
Effect: at 1 GB of input CPU 739 -> 621 s, shuffle 2.56 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 1.10 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 235 -> 336 MB; at 6 GB of input CPU 2277 -> 1688 s, shuffle 15.71 -> 9.91 GB, spill 0.00 -> 0.00 GB, read 31.77 -> 6.64 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 537 -> 638 MB; with hot keys, at 1 GB of input CPU 751 -> 588 s, shuffle 2.50 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 1.10 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 235 -> 336 MB.

@@ -8,12 +8,12 @@ batches are applied in date order, ``batches_per_commit`` at a time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dockstat.operators.rollup import rider
 from dockstat.session import job_folder
-from dockstat.sources.keyed_table import BatchLog, KeyedTable
+from dockstat.sources.keyed_table import BATCH, BatchLog, KeyedTable, commit_id
 from dockstat.sources.tables import read_table
 
 ARRIVAL = "_arrival"
@@ -40,6 +40,14 @@ def pending(feed: DataFrame, batch: Column, applied: set[str]) -> list[str]:
     return sorted(i for i in ids if i is not None and i not in applied)
 
 
+def with_commits(feed: DataFrame, batch: Column, groups: list[list[str]]) -> DataFrame:
+    """The rows of all batches in ``groups``, each with the id of its group's commit, in one pass over ``feed``."""
+    commits = feed.sparkSession.createDataFrame([(b, commit_id(ids)) for ids in groups for b in ids],
+                                                f"{ARRIVAL} string, {BATCH} string")
+    # One row per arrival day, however many records arrive on it.
+    return feed.withColumn(ARRIVAL, batch).join(F.broadcast(commits), ARRIVAL).drop(ARRIVAL)
+
+
 def apply_feed(table: KeyedTable, feed: DataFrame, batch: Column, batches_per_commit: int | None = None) -> None:
     """Upsert every uncommitted arrival batch of ``feed`` into ``table``."""
     tagged = feed.withColumn(ARRIVAL, batch)
@@ -80,11 +88,12 @@ def upsert_weather_readings(spark: SparkSession, base_dir: str, run_id: str | No
 class DailyDemandMerge:
     """Daily station demand kept current from arrival batches of trips.
 
-    State is the current-trips table; after each group of batches the demand of
-    every start date they touch is recomputed from that state and those date
-    partitions of the daily table are overwritten. The group is logged only after
-    both writes, so a restart redoes an interrupted group and a replay recomputes
-    the same counts.
+    State is a table of trip versions with the columns that the counts need. All
+    pending batches are written to it in one pass over the feed. Then, group by
+    group, the demand of every start date they touch is recomputed from the groups
+    so far and those date partitions of the daily table are overwritten. A group is
+    logged only after both writes, so a restart redoes an interrupted group and a
+    replay recomputes the same counts.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -99,21 +108,28 @@ class DailyDemandMerge:
         return f"{self.path}/daily"
 
     def apply(self, feed: DataFrame, batches_per_commit: int | None = None) -> None:
-        tagged = feed.withColumn(ARRIVAL, arrival_day("recorded_at")).withColumn("start_day", F.to_date("started_at"))
-        for ids in _chunks(pending(tagged, F.col(ARRIVAL), self.log.applied()), batches_per_commit):
-            if not ids:
-                continue
-            rows = tagged.filter(F.col(ARRIVAL).isin(ids)).drop(ARRIVAL)
-            self.state.write(rows, ids)
-            days = sorted({r[0] for r in rows.filter(F.col("start_station").isNotNull())
-                           .select("start_day").distinct().collect()})
+        arrival = arrival_day("recorded_at")
+        groups = [ids for ids in _chunks(pending(feed, arrival, self.log.applied()), batches_per_commit) if ids]
+        if not groups:
+            return
+        rows = with_commits(feed, arrival, groups).select(
+            "trip_id", "recorded_at", "start_station", "rider_type", F.to_date("started_at").alias("start_day"), BATCH)
+        # The write itself tells which start dates each commit touches.
+        touched = Observation()
+        commit_day = F.when(F.col("start_station").isNotNull(), F.struct(BATCH, "start_day"))
+        self.state.write_commits(rows.observe(touched, F.collect_set(commit_day).alias("days")))
+        commits = self.log.commits()
+        for ids in groups:
+            commit = commit_id(ids)
+            commits.add(commit)
+            days = sorted(r["start_day"] for r in touched.get["days"] if r[BATCH] == commit)
             if days:
-                self._recompute(days)
+                self._recompute(days, commits)
             self.log.record(ids)
 
-    def _recompute(self, days) -> None:
-        """Demand of the given start dates from the trip state: one current row per trip, then counts."""
-        versions = self.state.versions().filter(F.col("start_day").isin(days)).drop("batch")
+    def _recompute(self, days, commits) -> None:
+        """Demand of the given start dates from the given commits: one current row per trip, then counts."""
+        versions = self.state.versions().filter(F.col("start_day").isin(days) & F.col(BATCH).isin(*commits))
         trips = versions.groupBy("trip_id").agg(F.max(F.struct("recorded_at", "start_station", "start_day",
                                                                "rider_type")).alias("v")).select("trip_id", "v.*")
         daily = trips.filter(F.col("start_station").isNotNull()).groupBy(

@@ -94,11 +94,14 @@ class KeyedTable:
 
     def write(self, rows: DataFrame, batch_ids: Sequence[str]) -> None:
         """Commit ``rows`` (all rows of ``batch_ids``) without logging the batches."""
-        tagged = rows.withColumn(BATCH, F.lit(commit_id(batch_ids)))
+        self.write_commits(rows.withColumn(BATCH, F.lit(commit_id(batch_ids))))
+
+    def write_commits(self, rows: DataFrame) -> None:
+        """Write all rows of one or more commits, whose ids are in column ``batch``, without logging their batches."""
         parts = [*self.partition_by, BATCH]
         if self.partition_by:
-            tagged = tagged.hint("rebalance", *self.partition_by)
-        (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            rows = rows.hint("rebalance", *self.partition_by)
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.data_path))
 
     def apply(self, rows: DataFrame, batch_ids: Sequence[str]) -> None:

@@ -1,5 +1,7 @@
 """Restart, replay and batch-order independence of the incremental merges and the streaming count."""
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from dockstat.plans import incremental, stations_sql, trips_sql
@@ -52,6 +54,33 @@ def test_daily_merge_restarts_after_interrupted_commit(spark, sf001, scratch_dir
     assert_same(restarted.table(), duck(sf001), trips_sql.INCREMENTAL_DAILY_DEMAND_MERGE_SQL)
 
 
+def counting_reads(spark, rows):
+    """A feed of ``rows`` and a counter of how often its rows are read."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def seen(at):
+        reads.add(1)
+        return at
+
+    feed = spark.createDataFrame(rows, "trip_id long, start_station long, started_at timestamp_ntz, rider_type string, "
+                                       "recorded_at timestamp_ntz")
+    return feed.withColumn("recorded_at", F.udf(seen, "timestamp_ntz").asNondeterministic()("recorded_at")), reads
+
+
+def test_daily_merge_reads_the_feed_twice_for_any_number_of_commits(spark, scratch_dir):
+    day = [datetime(2022, 1, d, 12) for d in range(1, 6)]
+    rows = [(1, 7, day[0], "casual", day[0]), (2, 7, day[0], " Registered", day[0]), (2, 7, day[0], " Registered", day[0]),
+            (3, None, day[1], "casual", day[1]), (4, 8, day[1], None, day[2]),
+            (1, 7, day[0], "casual", day[3]), (5, 7, day[0], "casual", day[4])]
+    feed, reads = counting_reads(spark, rows)
+    merge = incremental.DailyDemandMerge(spark, f"{scratch_dir}/daily")
+    merge.apply(feed, batches_per_commit=1)
+    assert reads.value == 2 * len(rows)
+    assert len(merge.log.commits()) == 5
+    first, second = day[0].date(), day[1].date()
+    assert sorted(map(tuple, merge.table().collect())) == [(7, first, 2, 1, 3), (8, second, 0, 0, 1)]
+
+
 def test_streaming_count_resumes_from_checkpoint(spark, sf001, scratch_dir):
     trips = read_table(spark, sf001, "trips")
     landing = f"{scratch_dir}/landing"
