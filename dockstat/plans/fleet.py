@@ -39,16 +39,18 @@ def _seconds(start: Column, end: Column) -> Column:
 def bikes_in_use(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trips under way in each system and clock hour: at its start, at its peak, and on average.
 
-    Starts count +1 and ends -1, summed per instant first. Running totals are taken within each hour and
-    shifted by the total of the hours before, so a task sorts one hour of one system at a time.
+    Starts count +1 and ends -1. Running totals are taken within each hour and shifted by the total of the
+    hours before, so a task sorts one hour of one system at a time.
     """
     trips = _current(spark, base_dir, ["system_id", "started_at", "ended_at"]).where("ended_at > started_at")
     changes = trips.select("system_id", F.explode(F.array(
         F.struct(F.col("started_at").alias("at"), F.lit(1).alias("change")),
         F.struct(F.col("ended_at").alias("at"), F.lit(-1).alias("change")))).alias("x"))
-    changes = changes.groupBy("system_id", "x.at").agg(F.sum("x.change").alias("change"))
-    changes = changes.withColumn("hour", F.date_trunc("HOUR", "at"))
-    so_far = Window.partitionBy("system_id", "hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    # Rows are dealt out by hour before they get that column, which needn't be sent.
+    hour = F.date_trunc("HOUR", "at")
+    changes = changes.select("system_id", "x.*").repartition("system_id", hour).withColumn("hour", hour)
+    # A range takes all changes of one instant together, so they need no sum of their own before.
+    so_far = Window.partitionBy("system_id", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     at_once = F.col("at") == F.col("hour")
     left = 3600 - _seconds(F.col("hour"), F.col("at"))
     hours = changes.withColumn("total", F.sum("change").over(so_far)).groupBy("system_id", "hour").agg(
@@ -60,16 +62,18 @@ def bikes_in_use(spark: SparkSession, base_dir: str) -> DataFrame:
     before = F.coalesce(F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     hours = hours.withColumn("before", before).withColumn("next", F.lead("hour").over(in_order))
     at_start = F.col("before") + F.col("first_change")
-    own = hours.select("system_id", "hour", at_start.alias("at_start"),
-                       F.greatest(at_start, F.col("before") + F.col("highest")).alias("peak"),
-                       (F.col("before") + F.col("seconds") / 3600).alias("mean_in_use"))
     # Between hours with changes, what is under way stays under way.
     step = F.expr("INTERVAL 1 HOUR")
     under_way = F.col("before") + F.col("change")
-    quiet = hours.where((under_way > 0) & (F.col("next") > F.col("hour") + step)).select(
-        "system_id", F.explode(F.sequence(F.col("hour") + step, F.col("next") - step, step)).alias("hour"),
-        under_way.alias("at_start"), under_way.alias("peak"), under_way.cast("double").alias("mean_in_use"))
-    return own.where("peak > 0").unionByName(quiet)
+    last = F.when((under_way > 0) & (F.col("next") > F.col("hour") + step), F.col("next") - step).otherwise(F.col("hour"))
+    hours = hours.withColumn("each", F.explode(F.sequence("hour", last, step)))
+    changing = F.col("each") == F.col("hour")
+    peak = F.greatest(at_start, F.col("before") + F.col("highest"))
+    return hours.select("system_id", F.col("each").alias("hour"),
+                        F.when(changing, at_start).otherwise(under_way).alias("at_start"),
+                        F.when(changing, peak).otherwise(under_way).alias("peak"),
+                        F.when(changing, F.col("before") + F.col("seconds") / 3600).otherwise(under_way).alias("mean_in_use")
+                        ).where("peak > 0")
 
 
 def find_moved_bikes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """As-of joins, stored summaries and silence alerts over small feeds that the tests make up."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 from dockstat.operators.asof import latest_earlier
-from dockstat.plans import fleet
+from dockstat.plans import fleet, fleet_sql
 from dockstat.sources.keyed_table import KeyedTable
 from dockstat.streaming import silent_stations
+from tests.compare import assert_same, duck
 
 START = datetime(2022, 1, 1)
 
@@ -24,6 +26,26 @@ def test_latest_earlier_row_with_gaps_ties_and_nulls(spark):
         (0, None, None), (1, 3, "c"), (2, 4, None), (3, None, None), (4, None, None), (5, None, None), (6, None, None)]
 
 
+def test_bikes_in_use_send_changes_once_and_keep_quiet_and_odd_hours(spark, scratch_dir):
+    trips = [  # trip, system, start, end, recorded
+        (1, 1, 0.5, 5.25, 6), (1, 1, 0.5, 5.25, 6),  # over quiet hours, delivered twice
+        (2, 1, 0.5, 0.75, 1), (3, 1, 0.75, 1, 1),  # one ends as the next starts; an end on the hour
+        (4, 1, 9, 10, 10), (5, 1, 9, 9.5, 10), (5, 1, 9, 12, 13),  # starts on the hour; a later end
+        (6, 2, 3, None, 4), (7, 2, 3, 3, 4), (8, 2, 3, 2, 4),  # never under way
+        (9, 2, 3, 4, 4), (9, 2, 3, None, 5), (10, None, 1, 2.5, 3)]  # withdrawn; no system
+    rows = [(t, s, *hours(*at)) for t, s, *at in trips]
+    spark.createDataFrame(rows, "trip_id long, system_id long, started_at timestamp_ntz, ended_at timestamp_ntz, "
+                                "recorded_at timestamp_ntz").coalesce(1).write.parquet(f"{scratch_dir}/feed")
+    # One file, as the reference SQL reads it.
+    next(Path(scratch_dir, "feed").glob("*.parquet")).rename(f"{scratch_dir}/trips.parquet")
+    found = fleet.bikes_in_use(spark, scratch_dir)
+    assert_same(found.where("system_id IS NOT NULL"), duck(scratch_dir), fleet_sql.BIKES_IN_USE_SQL)
+    unknown = found.where("system_id IS NULL").orderBy("hour").collect()
+    assert [(r.at_start, r.peak, r.mean_in_use) for r in unknown] == [(1, 1, 1.0), (1, 1, 0.5)]
+    # Trips by id, changes by hour, and the small sums of the hours.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+
+
 def test_bike_summaries_take_later_records_and_repeats(spark, scratch_dir):
     table = KeyedTable(spark, f"{scratch_dir}/bikes", ["system_id", "day"], ["version"])
 
